@@ -78,7 +78,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.12g}") if v != v.to_integral_value() else int(v)
     if isinstance(v, int):
@@ -94,9 +94,31 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.4g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    return len(got) == len(expected) and all(_close(g, e) for g, e in zip(got, expected))
 
 
 def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None) -> int:
@@ -109,7 +131,7 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None)
         assert spark_df.columns == list(rel.columns), (spark_df.columns, rel.columns)
     expected = norm_rows(rel.fetchall())
     got = norm_rows(spark_df.collect())
-    if got != expected:
+    if not same_rows(got, expected):
         missing = [r for r in expected if r not in got][:5]
         extra = [r for r in got if r not in expected][:5]
         raise AssertionError(
