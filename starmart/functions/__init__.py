@@ -4,6 +4,8 @@ from starmart.functions.columns import (
     EVENT_COLUMNS,
     PLAY_PAGE,
     event_date,
+    file_date,
+    is_blank,
     is_play,
     iso_week_monday,
     start_time,
@@ -17,6 +19,8 @@ __all__ = [
     "EVENT_COLUMNS",
     "PLAY_PAGE",
     "event_date",
+    "file_date",
+    "is_blank",
     "is_play",
     "iso_week_monday",
     "start_time",

@@ -81,3 +81,16 @@ def truncate_to_whole(c: str | Column, scale: int = 0, precision: int = 18) -> C
     wide = _col(c).cast("decimal(38,18)")
     step = F.lit(f"1e-{scale}" if scale else "1").cast("decimal(38,18)")
     return (wide - wide % step).cast(f"decimal({precision},{scale})")
+
+
+def file_date(path: str | Column) -> Column:
+    """The ``YYYY-MM-DD`` date written in a log file name, NULL when the name holds none."""
+    name = F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    text = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1)
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def is_blank(text: str | Column) -> Column:
+    """True for NULL, empty or white-space-only text."""
+    t = _col(text)
+    return t.isNull() | t.rlike(r"^\s*$")
