@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schemas import struct
@@ -33,21 +32,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[dict] | None = None
 
     def batch_path(self, table: str, batch_id: str) -> str:
         return f"{self.root}/{table}/batch={batch_id}"
 
     def commits(self, table: str | None = None) -> list[dict]:
-        """Commit-log rows (of one table), oldest first."""
+        """Commit-log rows (of one table), oldest first.
+
+        The log is read once per store object and kept up to date by its own writes; a new
+        object sees commits made by other jobs.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return [r for r in self._log if table is None or r["table_name"] == table]
+
+    def _read_log(self) -> list[dict]:
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            rows = [r.asDict() for r in log.collect()]
         except Exception as err:  # a store nobody has written to yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        if table is not None:
-            log = log.where(F.col("table_name") == table)
-        rows = [r.asDict() for r in log.collect()]
         return sorted(rows, key=lambda r: (r["seq"], r["committed_at"]))
 
     def is_committed(self, table: str, batch_id: str) -> bool:
@@ -74,10 +81,11 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         n_rows = self.spark.read.parquet(path).count()
         seq = len(self.commits())
-        entry = self.spark.createDataFrame(
-            [(table, batch_id, mode, n_rows, seq, dt.datetime.now(dt.UTC).replace(tzinfo=None))],
-            _COMMIT_SCHEMA)
+        row = {"table_name": table, "batch_id": batch_id, "mode": mode, "n_rows": n_rows,
+               "seq": seq, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
+        entry = self.spark.createDataFrame([tuple(row.values())], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log = [*self.commits(), row]
         return n_rows
 
     def read(self, table: str, schema: StructType) -> DataFrame:
