@@ -49,8 +49,37 @@ def with_neighbor(df: DataFrame, group: Sequence[str], order: Sequence[str],
     cond = [b[c].eqNullSafe(summary[f"__s{i}"]) for i, c in enumerate(keys)]
     joined = b.join(summary, cond, "left")
     near = F.when(F.col("__edge"), F.col("__other")).otherwise(F.col("__near"))
-    out = joined.withColumn("__n", near)
+    out = joined.withColumn("__neighbor", near)
     cols = [F.col(c) for c in df.columns]
-    cols += [F.col(f"__n.{v}").alias(f"{prefix}{v}") for v in values]
-    cols.append(F.col("__n").isNotNull().alias(f"{prefix}exists"))
+    cols += [F.col(f"__neighbor.{v}").alias(f"{prefix}{v}") for v in values]
+    cols.append(F.col("__neighbor").isNotNull().alias(f"{prefix}exists"))
     return out.select(*cols)
+
+
+
+def fill_forward(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                 bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` at or before each row of its group in ascending
+    ``order`` (NULL when there is none).
+
+    As in :func:`with_neighbor`, the scan runs per (group, bucket); rows before the first
+    non-NULL value of their bucket take the last non-NULL value of the earlier buckets, found by
+    a second scan over one summary row per (group, bucket).
+    """
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    b = df.withColumn("__bucket", bucket)
+    inner = (Window.partitionBy(*group, "__bucket").orderBy(*order_cols)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn("__inner", F.last(value, ignorenulls=True).over(inner))
+    # Ordering key NULL where the value is NULL, so max_by only sees rows holding a value.
+    key = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
+    summary = b.groupBy(*group, "__bucket").agg(F.max_by(F.col(value), key).alias("__last"))
+    earlier = (Window.partitionBy(*group).orderBy("__bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    keys = [*group, "__bucket"]
+    summary = summary.select(*[F.col(c).alias(f"__s{i}") for i, c in enumerate(keys)],
+                             F.last("__last", ignorenulls=True).over(earlier).alias("__carry"))
+    cond = [b[c].eqNullSafe(summary[f"__s{i}"]) for i, c in enumerate(keys)]
+    joined = b.join(summary, cond, "left")
+    result = F.coalesce(F.col("__inner"), F.col("__carry"))
+    return joined.select(*[F.col(c) for c in df.columns], result.alias(out))

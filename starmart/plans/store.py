@@ -88,9 +88,11 @@ class TableStore:
         self._log = [*self.commits(), row]
         return n_rows
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The committed rows of ``table``: batches from its latest overwrite onward."""
-        batches = self.commits(table)
+    def read(self, table: str, schema: StructType, exclude: tuple[str, ...] = ()
+             ) -> DataFrame:
+        """The committed rows of ``table``: batches from its latest overwrite onward, leaving out
+        the batch ids in ``exclude``."""
+        batches = [r for r in self.commits(table) if r["batch_id"] not in exclude]
         last_overwrite = max((i for i, r in enumerate(batches) if r["mode"] == "overwrite"),
                              default=0)
         paths = [self.batch_path(table, r["batch_id"]) for r in batches[last_overwrite:]]

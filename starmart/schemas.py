@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 # Column types used by the tables.
 _TYPES: dict[str, DataType] = {
     "string": StringType(),
+    "boolean": BooleanType(),
     "int": IntegerType(),
     "bigint": LongType(),
     "double": DoubleType(),
@@ -30,6 +32,19 @@ def struct(columns: list[tuple[str, str]]) -> StructType:
     return StructType([StructField(name, _TYPES[kind], True) for name, kind in columns])
 
 
+# The stored activity log: the typed copy of the log files (user id still text).
+LISTEN_EVENTS = struct([
+    ("source_file", "string"), ("artist", "string"), ("auth", "string"),
+    ("first_name", "string"), ("gender", "string"), ("item_in_session", "int"),
+    ("last_name", "string"), ("length", "double"), ("level", "string"), ("location", "string"),
+    ("method", "string"), ("page", "string"), ("registration", "double"),
+    ("session_id", "bigint"), ("song", "string"), ("status", "int"), ("ts", "bigint"),
+    ("user_agent", "string"), ("user_id", "string"),
+])
+
+# Raw log lines of a delivery.
+EVENT_LINES = struct([("file", "string"), ("line_no", "int"), ("line", "string")])
+
 STAGING_EVENTS = struct([
     ("artist", "string"), ("auth", "string"), ("first_name", "string"), ("gender", "string"),
     ("item_in_session", "int"), ("last_name", "string"), ("length", "whole"),
