@@ -68,8 +68,9 @@ def user_id_text(c: str | Column = "user_id") -> Column:
 
 
 def is_play(page: str | Column = "page") -> Column:
-    """True for song plays; a NULL page is not a play."""
-    return F.coalesce(_col(page) == F.lit(PLAY_PAGE), F.lit(False))
+    """True for song plays, NULL for a NULL page (so filters and conditional counts treat it as
+    no play). A plain equality, so the filter reaches the Parquet reader."""
+    return _col(page) == F.lit(PLAY_PAGE)
 
 
 def truncate_to_whole(c: str | Column, scale: int = 0, precision: int = 18) -> Column:

@@ -171,7 +171,7 @@ def users_without_plays_rows(log: DataFrame) -> DataFrame:
     per_user = e.groupBy("uid").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_distinct("page").alias("n_pages"),
-        F.max(is_play()).alias("played"))
+        F.max(F.coalesce(is_play(), F.lit(False))).alias("played"))
     return per_user.where(~F.col("played")).select(
         user_id_int("uid").alias("user_id"), "n_events", "n_pages")
 

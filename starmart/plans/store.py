@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.schemas import struct
@@ -78,13 +79,16 @@ class TableStore:
         if done is not None:
             return done
         path = self.batch_path(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
-        n_rows = self.spark.read.parquet(path).count()
+        # The row count is gathered while writing, not by reading the batch back.
+        observed = Observation(f"rows_{table}_{batch_id}")
+        df.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        n_rows = int(observed.get["n"])
         seq = len(self.commits())
         row = {"table_name": table, "batch_id": batch_id, "mode": mode, "n_rows": n_rows,
                "seq": seq, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
-        entry = self.spark.createDataFrame([tuple(row.values())], _COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        entry = self.spark.range(1).select(
+            *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in _COMMIT_SCHEMA.fields])
+        entry.write.mode("append").parquet(f"{self.root}/_commits")
         self._log = [*self.commits(), row]
         return n_rows
 

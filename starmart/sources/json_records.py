@@ -44,6 +44,16 @@ def _typed(raw: Column, kind: str) -> Column:
     return value.try_cast(_CASTS[kind])
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row parsing when the input arrives in
+    fewer partitions than that (a few large files); inputs already split wider pass as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField],
                        repeated_key_reason: str = "repeated_key") -> DataFrame:
     """Add one typed column per field plus ``reason`` and ``column_name``.
@@ -52,28 +62,44 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
     ``not_json`` when the text is not exactly one JSON object, ``repeated_key_reason`` when a
     key occurs twice, and ``bad_value`` when a value does not convert; ``column_name`` names the
     first non-converting field in ``fields`` order.
+
+    The work is staged in successive projections (parse, raw values, typed values, checks), so
+    each JSON text is parsed once and each path extracted once per record.
     """
+    df = spread_for_parsing(df)
     text = F.col(text_col)
-    blank = text.isNull() | text.rlike(r"^\s*$")
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    one_object = F.coalesce(single & text.rlike(r"^\s*\{"), F.lit(False))
-    parsed = df.withColumn("__v", F.try_parse_json(text))
-    raws = {f.name: F.variant_get(F.col("__v"), f.path, "string") for f in fields}
-    typed = {f.name: _typed(raws[f.name], f.kind) for f in fields}
-    bad = {f.name: (raws[f.name].isNotNull() & (raws[f.name] != "") & typed[f.name].isNull())
-           for f in fields if f.kind != "string"}
-    any_bad = F.lit(False)
+    parsed = df.select(
+        *df.columns,
+        F.try_parse_json(text).alias("__v"),
+        (text.isNull() | text.rlike(r"^\s*$")).alias("__blank"),
+        F.coalesce(single & text.rlike(r"^\s*\{"), F.lit(False)).alias("__object"))
+    raw = parsed.select(
+        *df.columns, "__v", "__blank", "__object",
+        *[F.variant_get(F.col("__v"), f.path, "string").alias(f"__raw{i}")
+          for i, f in enumerate(fields)])
+    typed = raw.select(
+        *df.columns, "__v", "__blank", "__object",
+        *[F.col(f"__raw{i}") for i in range(len(fields))],
+        *[_typed(F.col(f"__raw{i}"), f.kind).alias(f.name) for i, f in enumerate(fields)])
+    checks = []
+    for i, f in enumerate(fields):
+        if f.kind != "string":
+            r = F.col(f"__raw{i}")
+            checks.append((f.name, r.isNotNull() & (r != "") & F.col(f.name).isNull()))
+    flagged = typed.select(
+        *df.columns, "__v", "__blank", "__object", *[f.name for f in fields],
+        *[flag.alias(f"__bad_{name}") for name, flag in checks])
     first_bad = F.lit(None).cast("string")
-    for f in reversed(fields):
-        if f.name in bad:
-            any_bad = any_bad | bad[f.name]
-            first_bad = F.when(bad[f.name], F.lit(f.name)).otherwise(first_bad)
-    reason = (F.when(blank, F.lit("blank"))
-              .when(~one_object, F.lit("not_json"))
+    for name, _ in reversed(checks):
+        first_bad = F.when(F.col(f"__bad_{name}"), F.lit(name)).otherwise(first_bad)
+    any_bad = F.lit(False)
+    for name, _ in checks:
+        any_bad = any_bad | F.col(f"__bad_{name}")
+    reason = (F.when(F.col("__blank"), F.lit("blank"))
+              .when(~F.col("__object"), F.lit("not_json"))
               .when(F.col("__v").isNull(), F.lit(repeated_key_reason))
               .when(any_bad, F.lit("bad_value")))
-    return parsed.select(
-        *df.columns,
-        *[typed[f.name].alias(f.name) for f in fields],
-        reason.alias("reason"),
+    return flagged.select(
+        *df.columns, *[f.name for f in fields], reason.alias("reason"),
         F.when(reason == "bad_value", first_bad).alias("column_name"))
