@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import EVENT_COLUMNS, is_play, user_id_text
+from starmart.functions.columns import is_play, user_id_text
 from starmart.functions.text import normalize_key
 from starmart.operators.dedupe import distinct_events
 from starmart.operators.match import catalog_pairs, match_catalog

@@ -263,8 +263,17 @@ def append_new_songplays(store: TableStore, staging_events: DataFrame,
                          staging_songs: DataFrame, batch_id: str) -> int:
     """Append the fact tuples of ``staging_events`` not already stored (NULLs equal), numbered
     after the stored maximum in fact order. Appending the same rows again adds nothing."""
+    fresh = star.songplay_tuples(staging_events, staging_songs).checkpoint()
+    # Only stored rows inside the new tuples' time span can equal one of them; the stored fact
+    # is written in start_time order, so Parquet statistics skip the rest.
+    lo, hi, has_null = fresh.agg(F.min("start_time"), F.max("start_time"),
+                                 F.max(F.col("start_time").isNull())).first()
     stored = store.read("songplays", schemas.SONGPLAYS)
-    fresh = star.songplay_tuples(staging_events, staging_songs)
+    in_span = F.col("start_time").isNull() if has_null else F.lit(False)
+    if lo is not None:
+        bounds = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
+        in_span = in_span | F.col("start_time").between(*bounds)
+    stored = stored.where(in_span)
     cond = [fresh[c].eqNullSafe(stored[c]) for c in star.SONGPLAY_COLUMNS]
     new = fresh.join(stored, cond, "left_anti")
     numbered = dense_index(new, star.SONGPLAY_COLUMNS, "songplay_id",
@@ -410,7 +419,12 @@ def partition_events_by_day_into(log_rows: DataFrame, location: str) -> DataFram
     """Store every log row in the partition of its UTC event date (NULL ``ts`` in the NULL
     partition), replacing what ``location`` held; returns rows and files per partition."""
     spark = log_rows.sparkSession
-    (log_rows.withColumn("event_date", event_date("ts"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range-partitioning on (date, ts) gives each task a contiguous slice of time: it writes
+    # files for one or two dates instead of every date, and a busy day is split over tasks.
+    dated = log_rows.withColumn("event_date", event_date("ts"))
+    (dated.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
+                              F.col("ts").asc_nulls_first())
      .write.mode("overwrite").partitionBy("event_date").parquet(location))
     stored = spark.read.parquet(location)
     return stored.groupBy("event_date").agg(

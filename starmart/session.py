@@ -7,15 +7,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at run
-# time from measured sizes, splits skewed join partitions, and turns a join into a broadcast
-# only when the measured side is below the broadcast threshold. ANSI mode makes bad casts fail
-# instead of silently turning into NULL.
+# time from measured sizes, splits skewed join partitions (one hit song can carry a large share
+# of all plays), and turns a join into a broadcast only when the measured side is below the
+# broadcast threshold. ANSI mode makes bad casts fail instead of silently turning into NULL.
+# Parquet aggregate pushdown answers MAX/MIN/COUNT of stored ids from file footers. Streaming
+# de-duplication state lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.bucketing.enabled": "true",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

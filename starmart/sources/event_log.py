@@ -83,7 +83,9 @@ def json_key_rows(lines: DataFrame, paths: DataFrame) -> DataFrame:
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("line")))
                           .alias("key_name"))
     counts = keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_lines"))
-    # The path list is a configuration table with one row per staging column.
+    # The path list is a configuration table with one row per staging column (checked here),
+    # so broadcasting it is bounded.
+    event_fields(paths)
     listed = F.broadcast(paths.select("json_path").distinct())
     cond = F.concat(F.lit("$['"), counts["key_name"], F.lit("']")) == listed["json_path"]
     return counts.join(listed, cond, "left").select(
