@@ -18,7 +18,14 @@ from starmart.functions.columns import EVENT_COLUMNS
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event: the log without ``source_file``, copies removed (NULLs equal)."""
+    """One row per event: the log without ``source_file``, copies removed (NULLs equal).
+
+    A table written by :func:`events_with_copies` (it carries ``n_copies``) already holds one
+    row per event and is passed through without another shuffle, so reports can run over the
+    de-duplicated table that a schedule materializes once.
+    """
+    if "n_copies" in events.columns:
+        return events.select(*EVENT_COLUMNS)
     return events.select(*EVENT_COLUMNS).distinct()
 
 

@@ -257,6 +257,44 @@ def store_star_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     return _counts(spark, store_star_layout_into(spark, database, location, events, songs))
 
 
+# -- catalog tables ----------------------------------------------------------------------------
+
+def _ddl_columns(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def reset_star_tables(spark: SparkSession, database: str, location: str,
+                      buckets: int | None = None) -> list[str]:
+    """Drop the seven warehouse tables of ``database`` if they exist and create them empty.
+
+    Tables are external, each at a fresh folder below ``location``: dropping one removes only its
+    catalog entry, never files, and the new empty table cannot see old files. ``songplays`` and
+    ``users`` are declared bucketed by ``user_id`` into ``buckets`` buckets and sorted by their
+    keys, matching :func:`store_star_layout_into`. Returns the table names.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    layout = {
+        "songplays": f"CLUSTERED BY (user_id) SORTED BY (songplay_id) INTO {n} BUCKETS",
+        "users": f"CLUSTERED BY (user_id) SORTED BY (user_id) INTO {n} BUCKETS",
+    }
+    names = ["staging_events", "staging_songs", *STAR_TABLES]
+    version = uuid.uuid4().hex[:12]
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.sql(
+            f"CREATE TABLE `{database}`.`{name}` ({_ddl_columns(schemas.TABLES[name])}) "
+            f"USING parquet {layout.get(name, '')} "
+            f"LOCATION '{location.rstrip('/')}/{name}-{version}'")
+    return names
+
+
+def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame) -> None:
+    """Append ``rows`` to a catalog table, matching columns by name and declared order."""
+    target = spark.table(f"`{database}`.`{table}`")
+    rows.select(*target.columns).write.insertInto(f"`{database}`.`{table}`")
+
+
 # -- incremental upkeep of the fact ------------------------------------------------------------
 
 def append_new_songplays(store: TableStore, staging_events: DataFrame,
