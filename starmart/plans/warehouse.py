@@ -141,17 +141,16 @@ def run_etl_into(store: TableStore, spark: SparkSession, source_dir: str, run_id
     rows this run loaded. Re-running with the same ``run_id`` resumes a stopped run. Returns the
     rows stored in each table after the run."""
     batch = run_id
+    notify = after_write or (lambda table: None)
+    # Each load writes its quarantine table before its staging table, so a committed staging
+    # batch means the whole load is done.
+    if store.committed_rows("staging_events", batch) is None:
+        load_event_lines(store, tables.event_lines(spark, source_dir),
+                         tables.event_paths(spark, source_dir), batch)
+    notify("staging_events")
     if store.committed_rows("staging_songs", batch) is None:
-        if store.committed_rows("staging_events", batch) is None:
-            load_event_lines(store, tables.event_lines(spark, source_dir),
-                             tables.event_paths(spark, source_dir), batch)
-        if after_write:
-            after_write("staging_events")
         load_song_files(store, tables.catalog_files(spark, source_dir), batch)
-    elif after_write:
-        after_write("staging_events")
-    if after_write:
-        after_write("staging_songs")
+    notify("staging_songs")
     events = spark.read.schema(schemas.STAGING_EVENTS).parquet(
         store.batch_path("staging_events", batch))
     songs = spark.read.schema(schemas.STAGING_SONGS).parquet(

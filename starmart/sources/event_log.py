@@ -3,7 +3,7 @@ inventory and file inventory.
 
 A log delivery arrives as ``(file, line_no, line)`` rows, one JSON object per line. The path list
 ``(col_index, json_path)`` says which JSON path fills the i-th staging column; it is a small
-configuration table (one row per staging column) and is read once on the driver to build the
+configuration table (one row per staging column) and is read once on the Spark driver to build the
 column expressions.
 """
 
