@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_play, user_id_int
 from starmart.operators.dedupe import distinct_events
+from starmart.operators.dense_index import dense_index
 from starmart.operators.match import catalog_pairs, match_catalog
 from starmart.sources import tables
 
@@ -130,8 +131,9 @@ def recommend_unplayed(counts: DataFrame, k: int = DEFAULT_RECOMMENDATIONS, rank
     each user's own songs at least ``k`` remain whenever the catalog allows; the per-user top-N
     search runs blocked and distributed inside ALS.
     """
-    song_ids = counts.select("song_id").distinct().withColumn(
-        "item", F.dense_rank().over(Window.orderBy("song_id")) - 1)
+    # Integer item ids for ALS, numbered without a single-task sort of all song ids.
+    song_ids = dense_index(counts.select("song_id").distinct(), ["song_id"], "item").withColumn(
+        "item", F.col("item").cast("int"))
     data = counts.join(song_ids, "song_id").select("user_id", "item", "plays").checkpoint()
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.1, alpha=10.0, seed=seed,

@@ -67,11 +67,14 @@ class TableStore:
                 return r["n_rows"]
         return None
 
-    def write(self, table: str, df: DataFrame, batch_id: str, mode: str = "append") -> int:
+    def write(self, table: str, df: DataFrame, batch_id: str, mode: str = "append",
+              cluster_by: tuple[str, ...] = ()) -> int:
         """Write ``df`` as batch ``batch_id`` of ``table`` and commit it; returns its row count.
 
         ``mode="overwrite"`` makes this batch replace every earlier batch of the table.
-        Writing an already committed batch id again is a no-op returning the stored count.
+        ``cluster_by`` sorts rows by those columns inside each file, so that Parquet min/max
+        statistics let readers filtering on them skip row groups. Writing an already committed
+        batch id again is a no-op returning the stored count.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError("mode is 'append' or 'overwrite'")
@@ -81,6 +84,8 @@ class TableStore:
         path = self.batch_path(table, batch_id)
         # The row count is gathered while writing, not by reading the batch back.
         observed = Observation(f"rows_{table}_{batch_id}")
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         n_rows = int(observed.get["n"])
         seq = len(self.commits())

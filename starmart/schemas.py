@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 _TYPES: dict[str, DataType] = {
     "string": StringType(),
     "boolean": BooleanType(),
+    "date": DateType(),
     "int": IntegerType(),
     "bigint": LongType(),
     "double": DoubleType(),

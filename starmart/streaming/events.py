@@ -119,7 +119,8 @@ def songplays_stream(spark: SparkSession, landing: str, catalog: DataFrame,
                   "songplays")
 
 
-_MINUTE_USERS = schemas.struct([("window_start", "timestamp_ntz"), ("uid", "string")])
+_MINUTE_USERS = schemas.struct([("window_start", "timestamp_ntz"), ("uid", "string"),
+                                 ("day", "date")])
 _MINUTE_DELTAS = schemas.struct([("window_start", "timestamp_ntz"), ("d_plays", "bigint"),
                                  ("d_users", "bigint")])
 
@@ -137,10 +138,16 @@ def plays_per_minute_stream(spark: SparkSession, landing: str, store: TableStore
         bid = _batch_id(epoch)
         if store.committed_rows("minute_deltas", bid) is not None:
             return
-        seen = store.read("minute_users", _MINUTE_USERS, exclude=(bid,))
-        pairs = batch.where(F.col("uid").isNotNull()).select("window_start", "uid").distinct()
-        new_pairs = pairs.join(seen, ["window_start", "uid"], "left_anti")
-        store.write("minute_users", new_pairs, bid)
+        pairs = (batch.where(F.col("uid").isNotNull())
+                 .select("window_start", "uid", F.to_date("window_start").alias("day"))
+                 .distinct())
+        # Stored pairs are clustered by day; reading only the days this batch touches lets
+        # Parquet statistics skip the rest. The list holds one date per day the batch spans.
+        days = [r[0] for r in pairs.select("day").distinct().collect()]
+        seen = store.read("minute_users", _MINUTE_USERS, exclude=(bid,)).where(
+            F.col("day").isin(days))
+        new_pairs = pairs.join(seen, ["day", "window_start", "uid"], "left_anti")
+        store.write("minute_users", new_pairs, bid, cluster_by=("day",))
         d_users = new_pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("d_users"))
         d_plays = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("d_plays"))
         deltas = d_plays.join(d_users, "window_start", "left").select(
@@ -164,7 +171,15 @@ def plays_per_minute(store: TableStore) -> DataFrame:
 
 
 _SESSION_EVENTS = schemas.struct([("user_id", "int"), ("start_time", "timestamp_ntz"),
-                                  ("is_play", "boolean")])
+                                  ("is_play", "boolean"), ("user_bucket", "int")])
+
+# Stored session events are clustered by a hash bucket of the user, so a micro-batch reading
+# back the buckets of the users it touched lets Parquet statistics skip the others.
+USER_BUCKETS = 64
+
+
+def _user_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
 
 def session_windows_stream(spark: SparkSession, landing: str, store: TableStore,
@@ -180,10 +195,13 @@ def session_windows_stream(spark: SparkSession, landing: str, store: TableStore,
         bid = _batch_id(epoch)
         if store.committed_rows("session_windows", bid) is not None:
             return
-        store.write("session_events", batch, bid)
-        events = store.read("session_events", _SESSION_EVENTS)
+        keyed = batch.withColumn("user_bucket", _user_bucket())
+        store.write("session_events", keyed, bid, cluster_by=("user_bucket",))
+        buckets = [r[0] for r in keyed.select("user_bucket").distinct().collect()]
+        events = store.read("session_events", _SESSION_EVENTS).where(
+            F.col("user_bucket").isin(buckets))
         touched = batch.select("user_id").distinct()
-        mine = events.join(touched, "user_id", "left_semi")
+        mine = events.join(touched, "user_id", "left_semi").drop("user_bucket")
         windows = gap_sessions(mine, gap_seconds).withColumn("version", F.lit(epoch))
         store.write("session_windows", windows, bid)
 
