@@ -288,6 +288,15 @@ def reset_star_tables(spark: SparkSession, database: str, location: str,
     return names
 
 
+def reset_store(store: TableStore) -> list[str]:
+    """Empty every warehouse table of ``store`` by committing an empty replacing batch for each;
+    nothing is deleted. Returns the table names."""
+    batch = f"reset-{uuid.uuid4().hex[:12]}"
+    for name, schema in schemas.TABLES.items():
+        store.write(name, store.spark.createDataFrame([], schema), batch, mode="overwrite")
+    return list(schemas.TABLES)
+
+
 def insert_rows(spark: SparkSession, database: str, table: str, rows: DataFrame) -> None:
     """Append ``rows`` to a catalog table, matching columns by name and declared order."""
     target = spark.table(f"`{database}`.`{table}`")

@@ -64,3 +64,17 @@ def test_reports_accept_the_deduplicated_table(spark, sf0001):
     a = reports.top_songs_rows(log).collect()
     b = reports.top_songs_rows(deduped).collect()
     assert a == b
+
+
+def test_command_line_run_and_reset(spark, sf0001, scratch, capsys):
+    from starmart import cli
+    from starmart.plans.store import TableStore
+    assert cli.main(["etl", "--source", sf0001, "--warehouse", scratch, "--run-id", "r1"]) == 0
+    first = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert int(first["songplays"]) > 0
+    assert cli.main(["reset", "--warehouse", scratch]) == 0
+    capsys.readouterr()
+    assert TableStore(spark, scratch).count("songplays") == 0
+    cli.main(["etl", "--source", sf0001, "--warehouse", scratch, "--run-id", "r2"])
+    again = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert again == first
