@@ -378,6 +378,28 @@ def song_transitions_rows(log: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, k, order).select("rank", *cols, "n")
 
 
+# Pages of the subscription upgrade flow: the offer, and its confirmation.
+UPGRADE_OFFER_PAGE = "Upgrade"
+UPGRADE_SUBMIT_PAGE = "Submit Upgrade"
+
+
+def upgrade_funnel_rows(log: DataFrame) -> DataFrame:
+    """Per event date: users who opened the upgrade offer, users who submitted an upgrade, users
+    who did both that day, and the share of offer viewers who submitted."""
+    e = _timed(distinct_events(log)).where(
+        F.col("uid").isNotNull() & F.col("page").isin(UPGRADE_OFFER_PAGE, UPGRADE_SUBMIT_PAGE))
+    per_user = e.groupBy("event_date", "uid").agg(
+        F.max((F.col("page") == UPGRADE_OFFER_PAGE).cast("int")).alias("offered"),
+        F.max((F.col("page") == UPGRADE_SUBMIT_PAGE).cast("int")).alias("submitted"))
+    out = per_user.groupBy("event_date").agg(
+        F.sum("offered").alias("n_offered"), F.sum("submitted").alias("n_submitted"),
+        F.sum(F.col("offered") * F.col("submitted")).alias("n_converted"))
+    return out.select("event_date", *[F.col(c).cast("long") for c in
+                                      ("n_offered", "n_submitted", "n_converted")],
+                      F.when(F.col("n_offered") > 0,
+                             F.col("n_converted") / F.col("n_offered")).alias("conversion"))
+
+
 # -- catalog -----------------------------------------------------------------------------------
 
 def catalog_year_stats_rows(catalog: DataFrame) -> DataFrame:
@@ -398,6 +420,21 @@ def songs_per_artist_rows(catalog: DataFrame) -> DataFrame:
         F.max("duration").alias("max_duration"))
 
 
+def artist_coordinate_variant_rows(catalog: DataFrame) -> DataFrame:
+    """Artists whose catalog rows write their coordinates in more than one way: distinct
+    coordinate texts and distinct coordinate values (as numbers). More texts than values means
+    the differences are formatting only (``11.3`` vs ``11.30``), which the artists dimension
+    still keeps as separate rows; more than one value is a real conflict."""
+    c = catalog.where(F.col("artist_id").isNotNull())
+    coords = c.select("artist_id", "artist_latitude", "artist_longitude").distinct()
+    values = F.struct(F.col("artist_latitude").cast("double").alias("lat"),
+                      F.col("artist_longitude").cast("double").alias("lon"))
+    out = coords.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("n_text_variants"),
+        F.count_distinct(values).alias("n_value_variants"))
+    return out.where(F.col("n_text_variants") > 1)
+
+
 # -- entry points over a source folder ---------------------------------------------------------
 
 def _over_log(fn):
@@ -446,3 +483,5 @@ top_songs_per_location = _over_log(top_songs_per_location_rows)
 song_transitions = _over_log(song_transitions_rows)
 catalog_year_stats = _over_catalog(catalog_year_stats_rows)
 songs_per_artist = _over_catalog(songs_per_artist_rows)
+upgrade_funnel = _over_log(upgrade_funnel_rows)
+artist_coordinate_variants = _over_catalog(artist_coordinate_variant_rows)
