@@ -84,16 +84,61 @@ def normalized_title_matches_rows(log: DataFrame, catalog: DataFrame) -> DataFra
 MAX_EDIT_DISTANCE = 3
 
 
+def _segment_bounds(length: F.Column, i: int, parts: int) -> tuple[F.Column, F.Column]:
+    """Start (0-based) and length of segment ``i`` when a string of ``length`` code points is
+    cut into ``parts`` near-equal consecutive segments."""
+    start = F.floor(length * i / parts)
+    end = F.floor(length * (i + 1) / parts)
+    return start.cast("int"), (end - start).cast("int")
+
+
+def _title_segments(titles: DataFrame, parts: int) -> DataFrame:
+    """One row per (catalog title, segment): ``len_key`` (title length), ``seg_no``, ``seg``."""
+    length = F.char_length("n_title")
+    segs = []
+    for i in range(parts):
+        start, size = _segment_bounds(length, i, parts)
+        segs.append(F.struct(F.lit(i).alias("seg_no"),
+                             F.substring(F.col("n_title"), start + 1, size).alias("seg")))
+    return titles.select("n_artist", "title", "n_title", length.alias("len_key"),
+                         F.explode(F.array(*segs)).alias("s")).select(
+        "n_artist", "title", "n_title", "len_key", "s.seg_no", "s.seg")
+
+
+def _song_probes(songs: DataFrame, parts: int, max_distance: int) -> DataFrame:
+    """For each played title, every substring that could equal segment ``seg_no`` of a title of
+    length ``len_key`` within ``max_distance`` edits: same segment size, start shifted by at
+    most ``max_distance`` code points."""
+    n = F.char_length("n_song")
+    lengths = F.sequence(F.greatest(n - max_distance, F.lit(1)), n + max_distance)
+    shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
+    by_len = songs.withColumn("len_key", F.explode(lengths))
+    def placed(i: int):
+        start, size = _segment_bounds(F.col("len_key"), i, parts)
+        return lambda d: F.struct(F.lit(i).alias("seg_no"), (start + d).alias("pos"),
+                                  size.alias("size"))
+
+    rows = [F.transform(shifts, placed(i)) for i in range(parts)]
+    probes = by_len.select("*", F.explode(F.flatten(F.array(*rows))).alias("p"))
+    fits = (F.col("p.pos") >= 0) & (F.col("p.pos") + F.col("p.size") <= n)
+    return probes.where(fits).select(
+        *songs.columns, "len_key", F.col("p.seg_no").alias("seg_no"),
+        F.expr("substring(n_song, p.pos + 1, p.size)").alias("seg")).distinct()
+
+
 def fuzzy_title_matches_rows(log: DataFrame, catalog: DataFrame,
                              max_distance: int = MAX_EDIT_DISTANCE) -> DataFrame:
     """Catalog titles by the same (normalized) artist within ``max_distance`` edits of an
     unmatched play title.
 
-    Candidates are blocked on (normalized artist, title length): two strings whose lengths
-    differ by more than ``max_distance`` code points cannot be that close, so each play key is
-    joined only to titles of the ``2 * max_distance + 1`` nearby lengths. The blocking is exact;
-    the edit distance is Spark's built-in ``levenshtein`` with an early-exit threshold.
+    Candidates come from exact segment blocking: a catalog title is cut into
+    ``max_distance + 1`` segments, and any string within ``max_distance`` edits of it keeps at
+    least one segment unchanged, shifted by at most ``max_distance`` positions. Play titles and
+    catalog titles are therefore joined on (normalized artist, title length, segment number,
+    segment text), never compared pairwise inside an artist, and only candidates sharing a
+    segment are scored with Spark's built-in ``levenshtein`` (with an early-exit threshold).
     """
+    parts = max_distance + 1
     misses = _exact_misses(log, catalog).select(
         "artist", "song", "n_plays",
         normalize_key("artist").alias("n_artist"), normalize_key("song").alias("n_song"))
@@ -104,16 +149,13 @@ def fuzzy_title_matches_rows(log: DataFrame, catalog: DataFrame,
         exact_after_norm,
         (F.col("n_artist") == F.col("c_artist")) & (F.col("n_song") == F.col("c_title")),
         "left_anti")
-    lengths = F.sequence(F.char_length("n_song") - max_distance,
-                         F.char_length("n_song") + max_distance)
-    probes = still.withColumn("len_key", F.explode(lengths))
-    titles = (cat.select("n_artist", "title", "n_title").distinct()
-              .withColumn("len_key", F.char_length("n_title")))
-    pairs = probes.join(titles, ["n_artist", "len_key"])
+    probes = _song_probes(still, parts, max_distance)
+    segments = _title_segments(cat.select("n_artist", "title", "n_title").distinct(), parts)
+    pairs = probes.join(segments, ["n_artist", "len_key", "seg_no", "seg"]).select(
+        "artist", "song", "n_plays", "n_song", "title", "n_title").distinct()
     scored = pairs.withColumn("distance", F.levenshtein("n_song", "n_title", max_distance))
     hits = scored.where((F.col("distance") >= 1) & (F.col("distance") <= max_distance))
-    return hits.select("artist", "song", "title", F.col("distance").cast("int"),
-                       "n_plays").distinct()
+    return hits.select("artist", "song", "title", F.col("distance").cast("int"), "n_plays")
 
 
 def _played_catalog_ids(catalog: DataFrame, log: DataFrame, id_col: str) -> DataFrame:

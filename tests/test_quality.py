@@ -75,3 +75,30 @@ def test_normalize_text_folds_case_blanks_and_form():
     decomposed = "Résumé "
     assert normalize_text(composed) == normalize_text(decomposed) == "résumé"
     assert normalize_text(None) is None
+
+
+def test_segment_blocking_finds_every_close_title(spark):
+    import random
+
+    from starmart import schemas
+    rng = random.Random(11)
+    # Made-up titles over a tiny alphabet, so that many pairs are within a few edits.
+    titles = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 9)))
+                     for _ in range(60)})
+    songs = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 9)))
+                    for _ in range(60)} - set(titles))
+    cat_rows = [("f", 1, "AR1", None, None, "", "Band", f"SO{i}", t, 100.0, 2000)
+                for i, t in enumerate(titles)]
+    catalog = spark.createDataFrame(cat_rows, schemas.struct([
+        ("source_file", "string"), ("num_songs", "int"), ("artist_id", "string"),
+        ("artist_latitude", "string"), ("artist_longitude", "string"),
+        ("artist_location", "string"), ("artist_name", "string"), ("song_id", "string"),
+        ("title", "string"), ("duration", "double"), ("year", "int")]))
+    log_rows = [("f", "Band", "Logged In", "A", "F", 0, "B", 100.0, "free", "L", "PUT",
+                 "NextSong", 1.0, 1, s, 200, 1000 + i, "ua", "1") for i, s in enumerate(songs)]
+    log = spark.createDataFrame(log_rows, schemas.LISTEN_EVENTS)
+    got = {(r["song"], r["title"], r["distance"])
+           for r in quality.fuzzy_title_matches_rows(log, catalog).collect()}
+    expected = {(s, t, d) for s in songs for t in titles
+                if 1 <= (d := _levenshtein(s, t)) <= 3}
+    assert got == expected and len(expected) > 100
