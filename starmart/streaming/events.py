@@ -171,39 +171,21 @@ def plays_per_minute(store: TableStore) -> DataFrame:
 
 
 _SESSION_EVENTS = schemas.struct([("user_id", "int"), ("start_time", "timestamp_ntz"),
-                                  ("is_play", "boolean"), ("user_bucket", "int")])
+                                  ("is_play", "boolean")])
 
-# Stored session events are clustered by a hash bucket of the user, so a micro-batch reading
-# back the buckets of the users it touched lets Parquet statistics skip the others.
-USER_BUCKETS = 64
 
+def session_events_stream(spark: SparkSession, landing: str, store: TableStore,
+                          checkpoint: str, max_files_per_trigger: int | None = None
+                          ) -> StreamingQuery:
+    """Keep every distinct user event of the arriving log, however late, as
+    ``session_events`` (user, second, play flag), clustered by user.
 
-def _user_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-
-
-def session_windows_stream(spark: SparkSession, landing: str, store: TableStore,
-                           checkpoint: str, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Group each user's events into inactivity-gap windows, late events included.
-
-    New events (copies dropped by ``dropDuplicates`` state) are stored per user; the windows of
-    every user touched by a micro-batch are recomputed from that user's stored events and
-    stored under the batch id, and :func:`session_windows` keeps each user's latest version.
+    Each micro-batch only appends its new events (copies are dropped by ``dropDuplicates``
+    state), so its cost follows the batch, not the history; :func:`session_windows` groups the
+    stored events into inactivity-gap windows when read.
     """
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        bid = _batch_id(epoch)
-        if store.committed_rows("session_windows", bid) is not None:
-            return
-        keyed = batch.withColumn("user_bucket", _user_bucket())
-        store.write("session_events", keyed, bid, cluster_by=("user_bucket",))
-        buckets = [r[0] for r in keyed.select("user_bucket").distinct().collect()]
-        events = store.read("session_events", _SESSION_EVENTS).where(
-            F.col("user_bucket").isin(buckets))
-        touched = batch.select("user_id").distinct()
-        mine = events.join(touched, "user_id", "left_semi").drop("user_bucket")
-        windows = gap_sessions(mine, gap_seconds).withColumn("version", F.lit(epoch))
-        store.write("session_windows", windows, bid)
+        store.write("session_events", batch, _batch_id(epoch), cluster_by=("user_id",))
 
     rows = read_landing(spark, landing, schemas.LISTEN_EVENTS, max_files_per_trigger)
     unique = rows.dropDuplicates(EVENT_COLUMNS).where(
@@ -211,17 +193,10 @@ def session_windows_stream(spark: SparkSession, landing: str, store: TableStore,
     events = unique.select(user_id_int("user_id").alias("user_id"),
                            start_time("ts").alias("start_time"),
                            is_play().alias("is_play"))
-    return _start(events, on_batch, checkpoint, "session_windows")
-
-
-_WINDOWS = schemas.struct([("user_id", "int"), ("window_start", "timestamp_ntz"),
-                           ("window_end", "timestamp_ntz"), ("n_events", "bigint"),
-                           ("n_plays", "bigint"), ("version", "int")])
+    return _start(events, on_batch, checkpoint, "session_events")
 
 
-def session_windows(store: TableStore) -> DataFrame:
-    """The current windows of :func:`session_windows_stream`: each user's latest version."""
-    w = store.read("session_windows", _WINDOWS)
-    latest = w.groupBy("user_id").agg(F.max("version").alias("latest"))
-    return (w.join(latest, "user_id").where(F.col("version") == F.col("latest"))
-            .select("user_id", "window_start", "window_end", "n_events", "n_plays"))
+def session_windows(store: TableStore, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Inactivity-gap windows of every user over all events the stream has stored: a window
+    opens at a user's first event and after every pause longer than ``gap_seconds``."""
+    return gap_sessions(store.read("session_events", _SESSION_EVENTS), gap_seconds)
