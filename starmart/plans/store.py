@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,12 +82,11 @@ class TableStore:
         if done is not None:
             return done
         path = self.batch_path(table, batch_id)
-        # The row count is gathered while writing, not by reading the batch back.
-        observed = Observation(f"rows_{table}_{batch_id}")
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        df.observe(observed, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
-        n_rows = int(observed.get["n"])
+        df.write.mode("overwrite").parquet(path)
+        # Counting the written batch reads only Parquet footers.
+        n_rows = self.spark.read.parquet(path).count()
         seq = len(self.commits())
         row = {"table_name": table, "batch_id": batch_id, "mode": mode, "n_rows": n_rows,
                "seq": seq, "committed_at": dt.datetime.now(dt.UTC).replace(tzinfo=None)}
