@@ -8,7 +8,8 @@ replacing write onward). This gives every table write all-or-nothing semantics a
 ask whether a given write already happened, which restartable runs need.
 
 The commit log holds one small row per table write, so it grows with the number of runs, not
-with the data.
+with the data. A store has one writer at a time (a scheduled run, or one stream); readers may
+run alongside it.
 """
 
 from __future__ import annotations
