@@ -130,3 +130,21 @@ def test_star_layout_join_needs_no_shuffle(spark, sf0001, scratch):
     assert "Exchange" not in plan, plan
     assert norm_rows(spark.table("layout_test.users").collect()) == norm_rows(
         star.users_rows(events).collect())
+
+
+def test_repeated_append_adds_nothing(spark, sf0001, scratch):
+    from starmart.functions.columns import file_date
+    from starmart.sources import tables
+    store = TableStore(spark, scratch)
+    log = tables.listen_events(spark, sf0001)
+    songs = tables.song_catalog(spark, sf0001)
+    old = file_date("source_file") <= F.lit("2026-12-15").cast("date")
+    store.write("songplays", star.songplays_rows(
+        star.staging_events_from_log(log.where(old)), songs), "initial")
+    new_events = star.staging_events_from_log(log.where(~old))
+    added = warehouse.append_new_songplays(store, new_events, songs, "append-1")
+    again = warehouse.append_new_songplays(store, new_events, songs, "append-2")
+    assert added > 0 and again == 0
+    ids = sorted(r[0] for r in store.read("songplays", schemas.SONGPLAYS)
+                 .select("songplay_id").collect())
+    assert ids == list(range(len(ids)))
