@@ -46,6 +46,13 @@ def event_date(ts: str | Column = "ts") -> Column:
     return F.to_date(start_time(ts))
 
 
+def hour_bucket(t: str | Column) -> Column:
+    """Whole hours since 1970 of a zone-free timestamp: a non-decreasing bucket of time used to
+    split one user's long history over many tasks."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.floor(F.timestamp_diff("SECOND", epoch, _col(t)) / 3600).cast("long")
+
+
 def weekday_from_sunday(t: str | Column) -> Column:
     """Day of week with Sunday = 0 through Saturday = 6."""
     return F.dayofweek(_col(t)) - 1

@@ -196,13 +196,14 @@ def users_level_history_rows(log: DataFrame) -> DataFrame:
                  "item_in_session", "level")
          .distinct())
     order = ["ts", "session_id", "item_in_session"]
-    with_prev = with_neighbor(e, ["user_id"], order, ["level"], bucket=event_date("ts"),
+    hours = F.floor(F.col("ts") / 3_600_000)
+    with_prev = with_neighbor(e, ["user_id"], order, ["level"], bucket=hours,
                               direction="previous", prefix="prev_")
     starts = with_prev.where(~F.col("prev_exists")
                              | ~F.col("prev_level").eqNullSafe(F.col("level")))
     # A run can start twice at one instant only for tied orderings; keep one.
     starts = starts.select("user_id", "level", *order).dropDuplicates(["user_id", *order])
-    w = with_neighbor(starts, ["user_id"], order, ["ts"], bucket=event_date("ts"),
+    w = with_neighbor(starts, ["user_id"], order, ["ts"], bucket=hours,
                       direction="next", prefix="next_")
     return w.select("user_id", "level", start_time("ts").alias("valid_from"),
                     start_time("next_ts").alias("valid_to"))
