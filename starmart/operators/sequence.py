@@ -2,10 +2,10 @@
 
 A ``lead``/``lag`` window partitioned by the group key sends a whole group to one task, so one
 hot user or session holding a large share of the log would run in a single task. Here a group is
-first cut into buckets of its ordering key (for example a user's days): the window runs per
+first cut into buckets of its ordering key (for example a user's hours): the window runs per
 (group, bucket), and only the rows at bucket edges need a neighbour from another bucket. Those
 come from a second, tiny window over one summary row per (group, bucket): its first and last row.
-With buckets of a day, that second window sees at most one row per day per group.
+With buckets of an hour, that second window sees at most one row per hour per group.
 """
 
 from __future__ import annotations
