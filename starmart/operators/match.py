@@ -5,10 +5,11 @@ match is an exact equi-join on both strings (case, blanks and Unicode form matte
 matches). It is many-to-many: a catalog pair held by two song ids yields two rows per play.
 
 Scale notes: the catalog side is cut to the distinct columns the caller needs before the join, so
-catalog copies never multiply plays. The join itself is left to the optimizer: with adaptive
-execution it becomes a broadcast join only when the measured catalog side is below the broadcast
-threshold, and otherwise a sort-merge join whose skewed partitions (one hit song can carry a
-large share of all plays) are split across several tasks.
+catalog copies never multiply plays. The join strategy is left to the optimizer (a broadcast
+join only when the catalog side is measured or estimated below the broadcast threshold,
+otherwise a sort-merge join). One hit song can carry a large share of all plays, so joins of raw
+plays use :func:`split_hot_keys_match`, which spreads each hot key over several tasks
+explicitly; joins of pre-aggregated keys use :func:`match_catalog`.
 """
 
 from __future__ import annotations
@@ -38,3 +39,43 @@ def match_catalog(plays: DataFrame, catalog: DataFrame, how: str = "inner",
     if how in ("left_anti", "left_semi"):
         return joined
     return joined.drop(catalog["artist_name"], catalog["title"])
+
+
+def split_hot_keys_match(plays: DataFrame, catalog: DataFrame, artist: str = "artist",
+                         song: str = "song", partitions: int | None = None) -> DataFrame:
+    """:func:`match_catalog` (inner) with hot (artist, title) keys split over several tasks.
+
+    Plays are counted per key (combined map-side, two columns read). A key holding at least
+    ``1/partitions`` of all plays is hot; there are at most ``partitions`` of them, so the hot-key
+    table has a proven size bound and is broadcast. A hot key with ``c`` plays is split into
+    ``ceil(c * partitions / total)`` salt values, each about one partition's worth of plays:
+    its plays take a salt from a hash of the whole row, and its catalog rows (few per key) are
+    repeated once per salt. Other keys keep salt 0. The join on (artist, title, salt) then gives
+    exactly the rows of the plain join.
+    """
+    spark = plays.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = plays.where(F.col(artist).isNotNull() & F.col(song).isNotNull())
+    counts = keyed.groupBy(F.col(artist).alias("__a"), F.col(song).alias("__s")).agg(
+        F.count(F.lit(1)).alias("__c"))
+    # One number: the plays that can match at all.
+    total = counts.agg(F.sum("__c")).first()[0] or 0
+    threshold = max(total / p, 1)
+    hot = F.broadcast(counts.where(F.col("__c") >= threshold).select(
+        "__a", "__s", F.ceil(F.col("__c") / threshold).cast("int").alias("__splits")))
+    play_side = keyed.join(hot, (keyed[artist] == hot["__a"]) & (keyed[song] == hot["__s"]),
+                           "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in plays.columns])
+    play_side = play_side.withColumn(
+        "__salt", F.when(F.col("__splits").isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col("__splits")))).drop("__a", "__s", "__splits")
+    cat_side = catalog.join(hot, (catalog["artist_name"] == hot["__a"])
+                            & (catalog["title"] == hot["__s"]), "left")
+    salts = F.when(F.col("__splits").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("__splits") - 1))
+    cat_side = cat_side.withColumn("__salt", F.explode(salts)).drop("__a", "__s", "__splits")
+    cond = ((play_side[artist] == cat_side["artist_name"]) & (play_side[song] == cat_side["title"])
+            & (play_side["__salt"] == cat_side["__salt"]))
+    joined = play_side.join(cat_side, cond, "inner")
+    return joined.drop(play_side["__salt"], cat_side["__salt"], cat_side["artist_name"],
+                       cat_side["title"])

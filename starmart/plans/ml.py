@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import is_play, user_id_int
 from starmart.operators.dedupe import distinct_events
 from starmart.operators.dense_index import dense_index
-from starmart.operators.match import catalog_pairs, match_catalog
+from starmart.operators.match import catalog_pairs, split_hot_keys_match
 from starmart.sources import tables
 
 # Pages that mark a cancellation; events from the first of them on are never used as features.
@@ -118,7 +118,7 @@ def play_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Implicit feedback: distinct plays per (user, catalog song id) of exactly matched plays."""
     plays = (distinct_events(log).where(is_play() & (F.col("user_id") != ""))
              .select(user_id_int("user_id").alias("user_id"), "artist", "song"))
-    matched = match_catalog(plays, catalog_pairs(catalog, columns=("song_id",)))
+    matched = split_hot_keys_match(plays, catalog_pairs(catalog, columns=("song_id",)))
     return (matched.where(F.col("song_id").isNotNull())
             .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
 

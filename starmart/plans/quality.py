@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import is_play, user_id_text
 from starmart.functions.text import normalize_key
 from starmart.operators.dedupe import distinct_events
-from starmart.operators.match import catalog_pairs, match_catalog
+from starmart.operators.match import catalog_pairs, match_catalog, split_hot_keys_match
 from starmart.sources import tables
 
 
@@ -23,8 +23,9 @@ def match_plays_to_catalog_rows(log: DataFrame, catalog: DataFrame) -> DataFrame
     plays = log.where(is_play()).select("source_file", "user_id", "session_id",
                                         "item_in_session", "ts", "artist", "song")
     cat = catalog.select("artist_name", "title", "song_id", "artist_id")
-    return match_catalog(plays, cat).select("source_file", "user_id", "session_id",
-                                            "item_in_session", "ts", "song_id", "artist_id")
+    return split_hot_keys_match(plays, cat).select("source_file", "user_id", "session_id",
+                                                   "item_in_session", "ts", "song_id",
+                                                   "artist_id")
 
 
 def _play_keys(log: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from starmart.functions.columns import (
     weekday_from_sunday,
 )
 from starmart.operators.dense_index import dense_index
-from starmart.operators.match import catalog_pairs, match_catalog
+from starmart.operators.match import catalog_pairs, split_hot_keys_match
 from starmart.sources import tables
 
 # Column order of the fact; the id numbers rows in ascending order of the other eight.
@@ -56,7 +56,7 @@ def songplay_tuples(staging_events: DataFrame, staging_songs: DataFrame) -> Data
     plays = staging_events.where(is_play()).select(
         start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
         "user_agent", "artist", "song")
-    matched = match_catalog(plays, catalog_pairs(staging_songs))
+    matched = split_hot_keys_match(plays, catalog_pairs(staging_songs))
     return matched.select(*SONGPLAY_COLUMNS).distinct()
 
 

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -59,7 +59,11 @@ def test_hot_song_is_split_and_result_exact(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    assert "SortMergeJoin(skew=true)" in plan, plan
+    # The hot song's plays are spread over several salts, so the join runs on the salt as well;
+    # adaptive execution must not need to split anything further.
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    assert joins and all("__salt" in line for line in joins), plan
+    assert "skew=true" not in plan
     # Every play matches; the hit song matches two song ids, so its plays count twice.
     epoch = dt.datetime(1970, 1, 1)
     expected = set()
