@@ -56,8 +56,10 @@ def split_hot_keys_match(plays: DataFrame, catalog: DataFrame, artist: str = "ar
     spark = plays.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = plays.where(F.col(artist).isNotNull() & F.col(song).isNotNull())
+    # One row per distinct key: written once to the checkpoint folder, so the total and the
+    # hot-key table below read it instead of scanning the plays again.
     counts = keyed.groupBy(F.col(artist).alias("__a"), F.col(song).alias("__s")).agg(
-        F.count(F.lit(1)).alias("__c"))
+        F.count(F.lit(1)).alias("__c")).checkpoint()
     # One number: the plays that can match at all.
     total = counts.agg(F.sum("__c")).first()[0] or 0
     threshold = max(total / p, 1)
