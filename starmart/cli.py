@@ -6,10 +6,15 @@
     spark-submit --py-files starmart.zip starmart/cli.py layout --source s3a://bucket/music \\
         --database music --location s3a://bucket/star
 
+    spark-submit --py-files starmart.zip starmart/cli.py report --name top_songs \\
+        --source s3a://bucket/music --out s3a://bucket/reports/top_songs
+
 ``reset`` empties the warehouse tables, ``etl`` loads staging and fills the star tables (rerun
 with the same ``--run-id`` to resume a stopped run), ``layout`` stores the star tables with the
-declared bucketing and sort order in a catalog database. Each prints one line per table with its
-row count.
+declared bucketing and sort order in a catalog database; each prints one line per table with its
+row count. ``report`` writes one report (any function of ``starmart.plans.reports``,
+``quality``, ``approx`` or ``audit`` taking a session and a source folder) as Parquet to
+``--out``, replacing what was there, and prints its row count.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starmart.plans import star, warehouse
+from starmart.plans import approx, audit, quality, reports, star, warehouse
 from starmart.plans.store import TableStore
 from starmart.session import build_session
 
@@ -36,9 +41,21 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--database", required=True, help="catalog database to create")
     layout.add_argument("--location", required=True, help="folder of the database")
     layout.add_argument("--buckets", type=int, default=None, help="buckets for user_id")
+    report = sub.add_parser("report", help="write one report as Parquet")
+    report.add_argument("--name", required=True, help="report name, such as top_songs")
+    report.add_argument("--source", required=True, help="folder of the input tables")
+    report.add_argument("--out", required=True, help="output folder (replaced)")
     return parser
 
 
+def _report_job(name: str):
+    for module in (reports, quality, approx, audit):
+        job = getattr(module, name, None)
+        if callable(job) and not name.startswith("_") and not name.endswith("_rows"):
+            return job
+    raise SystemExit(f"unknown report: {name}")
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session("starmart-" + args.command)
@@ -47,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "etl":
         store = TableStore(spark, args.warehouse)
         rows = warehouse.run_etl_into(store, spark, args.source, args.run_id)
+    elif args.command == "report":
+        job = _report_job(args.name)
+        job(spark, args.source).write.mode("overwrite").parquet(args.out)
+        rows = [(args.name, spark.read.parquet(args.out).count())]
     else:
         events, songs = star.staging_from_tables(spark, args.source)
         rows = warehouse.store_star_layout_into(spark, args.database, args.location, events,

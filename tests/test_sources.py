@@ -78,3 +78,11 @@ def test_command_line_run_and_reset(spark, sf0001, scratch, capsys):
     cli.main(["etl", "--source", sf0001, "--warehouse", scratch, "--run-id", "r2"])
     again = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
     assert again == first
+
+
+def test_command_line_report(spark, sf0001, scratch, capsys):
+    from starmart import cli
+    out = os.path.join(scratch, "top")
+    assert cli.main(["report", "--name", "top_songs", "--source", sf0001, "--out", out]) == 0
+    name, n = capsys.readouterr().out.strip().split("\t")
+    assert name == "top_songs" and int(n) == spark.read.parquet(out).count() > 0
