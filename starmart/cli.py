@@ -14,7 +14,7 @@ with the same ``--run-id`` to resume a stopped run), ``layout`` stores the star
 declared bucketing and sort order in a catalog database; each prints one line per table with its
 row count. ``report`` writes one report (any function of ``starmart.plans.reports``,
 ``quality``, ``approx`` or ``audit`` taking a session and a source folder) as Parquet to
-``--out``, replacing what was there, and prints its row count.
+``--out``, which must not exist yet, and prints its row count.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
         rows = warehouse.run_etl_into(store, spark, args.source, args.run_id)
     elif args.command == "report":
         job = _report_job(args.name)
-        job(spark, args.source).write.mode("overwrite").parquet(args.out)
+        job(spark, args.source).write.mode("errorifexists").parquet(args.out)
         rows = [(args.name, spark.read.parquet(args.out).count())]
     else:
         events, songs = star.staging_from_tables(spark, args.source)

@@ -101,9 +101,10 @@ def load_staging_into(store: TableStore, spark: SparkSession, source_dir: str,
 
 # -- star inserts ------------------------------------------------------------------------------
 
-def next_songplay_id(store: TableStore) -> int:
-    """One past the largest stored songplay id (0 for an empty table)."""
-    top = store.read("songplays", schemas.SONGPLAYS).agg(F.max("songplay_id")).first()[0]
+def next_songplay_id(store: TableStore, table: str = "songplays") -> int:
+    """One past the largest stored songplay id of ``table`` (0 for an empty table)."""
+    schema = schemas.SONGPLAYS_BY_DAY if table == "songplays_by_day" else schemas.SONGPLAYS
+    top = store.read(table, schema).agg(F.max("songplay_id")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
@@ -151,10 +152,8 @@ def run_etl_into(store: TableStore, spark: SparkSession, source_dir: str, run_id
     if store.committed_rows("staging_songs", batch) is None:
         load_song_files(store, tables.catalog_files(spark, source_dir), batch)
     notify("staging_songs")
-    events = spark.read.schema(schemas.STAGING_EVENTS).parquet(
-        store.batch_path("staging_events", batch))
-    songs = spark.read.schema(schemas.STAGING_SONGS).parquet(
-        store.batch_path("staging_songs", batch))
+    events = store.read_batch("staging_events", batch, schemas.STAGING_EVENTS)
+    songs = store.read_batch("staging_songs", batch, schemas.STAGING_SONGS)
     populate_star_into(store, events, songs, batch, after_write)
     names = ["staging_events", "staging_songs", *STAR_TABLES]
     return [(t, store.count(t)) for t in names]
@@ -218,15 +217,17 @@ def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_star_layout_into(spark: SparkSession, database: str, location: str,
                            staging_events: DataFrame, staging_songs: DataFrame,
                            buckets: int | None = None) -> list[tuple[str, int]]:
-    """Save the five star tables in catalog database ``database`` (created at ``location``).
-
-    ``songplays`` and ``users`` are bucketed by ``user_id`` into the same number of buckets and
-    sorted by their keys inside each bucket, so joining them on ``user_id`` reads matching
-    buckets without a shuffle. ``songs``, ``artists`` and ``time`` are range-partitioned and
-    sorted by their keys, so Parquet statistics let key lookups skip row groups.
+    """Store the five star tables in catalog database ``database`` (at ``location``).
+
+    The tables are first created empty at fresh folders with their declared layout
+    (:func:`reset_star_tables`), then filled: ``songplays`` and ``users`` are bucketed by
+    ``user_id`` into the same number of buckets and sorted by their keys inside each bucket, so
+    joining them on ``user_id`` reads matching buckets without a shuffle; ``songs``, ``artists``
+    and ``time`` are range-partitioned and sorted by their keys, so Parquet statistics let key
+    lookups skip row groups.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    reset_star_tables(spark, database, location, n)
     built = {
         "songplays": star.songplays_rows(staging_events, staging_songs),
         "users": star.users_rows(staging_events),
@@ -235,15 +236,12 @@ def store_star_layout_into(spark: SparkSession, database: str, location: str,
         "time": star.time_rows(staging_events),
     }
     for table in ("songplays", "users"):
-        key = schemas.PRIMARY_KEYS[table]
-        (built[table].repartition(n, "user_id").write.mode("overwrite")
-         .bucketBy(n, "user_id").sortBy(key).format("parquet")
-         .saveAsTable(f"`{database}`.`{table}`"))
+        insert_rows(spark, database, table, built[table].repartition(n, "user_id"))
     for table in ("songs", "artists", "time"):
         key = schemas.PRIMARY_KEYS[table]
-        (built[table].repartitionByRange(n, F.col(key).asc_nulls_first())
-         .sortWithinPartitions(key).write.mode("overwrite").format("parquet")
-         .saveAsTable(f"`{database}`.`{table}`"))
+        ordered = (built[table].repartitionByRange(n, F.col(key).asc_nulls_first())
+                   .sortWithinPartitions(key))
+        insert_rows(spark, database, table, ordered)
     return [(t, spark.table(f"`{database}`.`{t}`").count()) for t in STAR_TABLES]
 
 
@@ -280,7 +278,13 @@ def reset_star_tables(spark: SparkSession, database: str, location: str,
     names = ["staging_events", "staging_songs", *STAR_TABLES]
     version = uuid.uuid4().hex[:12]
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        if spark.catalog.tableExists(name, database):
+            kind = spark.catalog.getTable(f"{database}.{name}").tableType
+            if kind != "EXTERNAL":
+                # Dropping a managed table deletes its files; only tables created here (external,
+                # each at its own folder) are dropped, which removes catalog entries only.
+                raise ValueError(f"{database}.{name} is a {kind.lower()} table; not dropping it")
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
         spark.sql(
             f"CREATE TABLE `{database}`.`{name}` ({_ddl_columns(schemas.TABLES[name])}) "
             f"USING parquet {layout.get(name, '')} "
@@ -346,27 +350,15 @@ def incremental_songplays_append(spark: SparkSession, source_dir: str,
     return store.read("songplays", schemas.SONGPLAYS)
 
 
-def replace_day_into(location: str, facts: DataFrame, day: str) -> None:
-    """Overwrite the ``day`` partition of the day-partitioned fact at ``location`` with the
-    fact rows of that day; other days are untouched (dynamic partition overwrite)."""
-    spark = facts.sparkSession
-    rows = facts.where(F.to_date("start_time") == F.lit(day).cast("date"))
-    try:
-        stored = spark.read.parquet(location)
-        top = stored.agg(F.max("songplay_id")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        top = None
-    start = 0 if top is None else int(top) + 1
-    numbered = dense_index(rows, star.SONGPLAY_COLUMNS, "songplay_id", start=start)
-    with_day = numbered.withColumn("start_date", F.to_date("start_time"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        with_day.write.mode("overwrite").partitionBy("start_date").parquet(location)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def replace_day_into(store: TableStore, tuples: DataFrame, day: str, batch_id: str) -> int:
+    """Replace the ``day`` partition of the day-partitioned fact ``songplays_by_day`` with the
+    fact tuples of that day, numbered after the largest stored id; other days are untouched and
+    no file is removed (the replaced rows are hidden by the commit). Returns the rows stored."""
+    rows = tuples.where(F.to_date("start_time") == F.lit(day).cast("date"))
+    numbered = dense_index(rows, star.SONGPLAY_COLUMNS, "songplay_id",
+                           start=next_songplay_id(store, "songplays_by_day"))
+    return store.write("songplays_by_day", numbered.withColumn("start_date", F.to_date("start_time")),
+                       batch_id, mode="replace", partition_by=("start_date",), replaces=(day,))
 
 
 # Day rebuilt by default.
@@ -377,15 +369,15 @@ def replace_songplays_day(spark: SparkSession, source_dir: str,
                           day: str = DEFAULT_REPLACE_DAY) -> DataFrame:
     """Store the fact partitioned by day, then rebuild ``day`` in place twice (a rerun
     replaces rather than duplicates); returns the stored rows of that day."""
-    location = new_output_dir(spark, "songplays-by-day")
+    store = _fresh_store(spark, "songplays-by-day")
     events, songs = star.staging_from_tables(spark, source_dir)
-    facts = star.songplays_rows(events, songs)
-    facts.withColumn("start_date", F.to_date("start_time")).write.partitionBy(
-        "start_date").parquet(location)
+    facts = star.songplays_rows(events, songs).withColumn("start_date", F.to_date("start_time"))
+    store.write("songplays_by_day", facts, "initial", mode="overwrite",
+                partition_by=("start_date",))
     tuples = star.songplay_tuples(events, songs)
-    replace_day_into(location, tuples, day)
-    replace_day_into(location, tuples, day)
-    stored = spark.read.parquet(location)
+    replace_day_into(store, tuples, day, "replace-1")
+    replace_day_into(store, tuples, day, "replace-2")
+    stored = store.read("songplays_by_day", schemas.SONGPLAYS_BY_DAY)
     return stored.where(F.col("start_date") == F.lit(day).cast("date")).select(
         *schemas.SONGPLAYS.fieldNames())
 
@@ -461,18 +453,21 @@ def late_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_event_rows(tables.listen_events(spark, source_dir))
 
 
-def partition_events_by_day_into(log_rows: DataFrame, location: str) -> DataFrame:
+def partition_events_by_day_into(log_rows: DataFrame, store: TableStore,
+                                 batch_id: str) -> DataFrame:
     """Store every log row in the partition of its UTC event date (NULL ``ts`` in the NULL
-    partition), replacing what ``location`` held; returns rows and files per partition."""
+    partition) as table ``events_by_day``, replacing its earlier content; returns rows and files
+    per partition."""
     spark = log_rows.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range-partitioning on (date, ts) gives each task a contiguous slice of time: it writes
     # files for one or two dates instead of every date, and a busy day is split over tasks.
     dated = log_rows.withColumn("event_date", event_date("ts"))
-    (dated.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
-                              F.col("ts").asc_nulls_first())
-     .write.mode("overwrite").partitionBy("event_date").parquet(location))
-    stored = spark.read.parquet(location)
+    ordered = dated.repartitionByRange(n, F.col("event_date").asc_nulls_first(),
+                                       F.col("ts").asc_nulls_first())
+    store.write("events_by_day", ordered, batch_id, mode="overwrite",
+                partition_by=("event_date",))
+    stored = store.read("events_by_day", dated.schema)
     return stored.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("source_file").alias("n_files"))
@@ -481,8 +476,7 @@ def partition_events_by_day_into(log_rows: DataFrame, location: str) -> DataFram
 def partition_events_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store ``source_dir``'s log partitioned by event date (twice: the rerun replaces) and
     return rows and files per date."""
-    location = new_output_dir(spark, "events-by-day")
+    store = _fresh_store(spark, "events-by-day")
     log_rows = tables.listen_events(spark, source_dir)
-    partition_events_by_day_into(log_rows, location)
-    return partition_events_by_day_into(log_rows, location)
-
+    partition_events_by_day_into(log_rows, store, "run-1")
+    return partition_events_by_day_into(log_rows, store, "run-2")

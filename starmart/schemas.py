@@ -67,6 +67,14 @@ SONGPLAYS = struct([
     ("session_id", "int"), ("location", "string"), ("user_agent", "string"),
 ])
 
+# The fact as stored partitioned by the date of start_time, for day-by-day replacement.
+SONGPLAYS_BY_DAY = struct([
+    ("songplay_id", "bigint"), ("start_time", "timestamp_ntz"), ("user_id", "int"),
+    ("level", "string"), ("song_id", "string"), ("artist_id", "string"),
+    ("session_id", "int"), ("location", "string"), ("user_agent", "string"),
+    ("start_date", "date"),
+])
+
 USERS = struct([
     ("user_id", "int"), ("first_name", "string"), ("last_name", "string"),
     ("gender", "string"), ("level", "string"),
