@@ -278,7 +278,7 @@ def reset_star_tables(spark: SparkSession, database: str, location: str,
     names = ["staging_events", "staging_songs", *STAR_TABLES]
     version = uuid.uuid4().hex[:12]
     for name in names:
-        if spark.catalog.tableExists(name, database):
+        if spark.catalog.tableExists(f"{database}.{name}"):
             kind = spark.catalog.getTable(f"{database}.{name}").tableType
             if kind != "EXTERNAL":
                 # Dropping a managed table deletes its files; only tables created here (external,
