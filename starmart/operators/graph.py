@@ -28,7 +28,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(0.0).alias("rank"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
-    links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
+    share = (F.col("w") / F.col("out_weight")).alias("p")
+    links = (edges.join(out_w, "src").select("src", "dst", share)
              .repartition(parts, "src").checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = (nodes.select("node").distinct().join(has_out, "node", "left")

@@ -357,8 +357,9 @@ def replace_day_into(store: TableStore, tuples: DataFrame, day: str, batch_id: s
     rows = tuples.where(F.to_date("start_time") == F.lit(day).cast("date"))
     numbered = dense_index(rows, star.SONGPLAY_COLUMNS, "songplay_id",
                            start=next_songplay_id(store, "songplays_by_day"))
-    return store.write("songplays_by_day", numbered.withColumn("start_date", F.to_date("start_time")),
-                       batch_id, mode="replace", partition_by=("start_date",), replaces=(day,))
+    dated = numbered.withColumn("start_date", F.to_date("start_time"))
+    return store.write("songplays_by_day", dated, batch_id, mode="replace",
+                       partition_by=("start_date",), replaces=(day,))
 
 
 # Day rebuilt by default.
