@@ -379,19 +379,19 @@ def song_transitions_rows(log: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, k, order).select("rank", *cols, "n")
 
 
-# Pages of the subscription upgrade flow: the offer, and its confirmation.
-UPGRADE_OFFER_PAGE = "Upgrade"
-UPGRADE_SUBMIT_PAGE = "Submit Upgrade"
+# Pages of the subscription flows: the offer page and its confirmation page.
+UPGRADE_PAGES = ("Upgrade", "Submit Upgrade")
+DOWNGRADE_PAGES = ("Downgrade", "Submit Downgrade")
 
 
-def upgrade_funnel_rows(log: DataFrame) -> DataFrame:
-    """Per event date: users who opened the upgrade offer, users who submitted an upgrade, users
+def page_funnel_rows(log: DataFrame, offer_page: str, submit_page: str) -> DataFrame:
+    """Per event date: users who opened ``offer_page``, users who reached ``submit_page``, users
     who did both that day, and the share of offer viewers who submitted."""
     e = _timed(distinct_events(log)).where(
-        F.col("uid").isNotNull() & F.col("page").isin(UPGRADE_OFFER_PAGE, UPGRADE_SUBMIT_PAGE))
+        F.col("uid").isNotNull() & F.col("page").isin(offer_page, submit_page))
     per_user = e.groupBy("event_date", "uid").agg(
-        F.max((F.col("page") == UPGRADE_OFFER_PAGE).cast("int")).alias("offered"),
-        F.max((F.col("page") == UPGRADE_SUBMIT_PAGE).cast("int")).alias("submitted"))
+        F.max((F.col("page") == offer_page).cast("int")).alias("offered"),
+        F.max((F.col("page") == submit_page).cast("int")).alias("submitted"))
     out = per_user.groupBy("event_date").agg(
         F.sum("offered").alias("n_offered"), F.sum("submitted").alias("n_submitted"),
         F.sum(F.col("offered") * F.col("submitted")).alias("n_converted"))
@@ -401,6 +401,33 @@ def upgrade_funnel_rows(log: DataFrame) -> DataFrame:
                              F.col("n_converted") / F.col("n_offered")).alias("conversion"))
 
 
+def upgrade_funnel_rows(log: DataFrame) -> DataFrame:
+    """Per day: users offered a paid upgrade, users submitting one, both, and conversion."""
+    return page_funnel_rows(log, *UPGRADE_PAGES)
+
+
+def downgrade_funnel_rows(log: DataFrame) -> DataFrame:
+    """Per day: users opening the downgrade page, users submitting a downgrade, both, and the
+    share who went through with it."""
+    return page_funnel_rows(log, *DOWNGRADE_PAGES)
+
+
+# Page logged when an advert is played to a listener.
+ADVERT_PAGE = "Roll Advert"
+
+
+def advert_load_rows(log: DataFrame) -> DataFrame:
+    """Per event date: adverts rolled, plays at the free level, and adverts per 100 free plays
+    (NULL on a day without free plays) — how heavily free listeners are interrupted."""
+    e = _timed(distinct_events(log))
+    out = e.groupBy("event_date").agg(
+        F.count(F.when(F.col("page") == ADVERT_PAGE, 1)).alias("n_adverts"),
+        F.count(F.when(is_play() & (F.col("level") == "free"), 1)).alias("n_free_plays"))
+    out = out.where((F.col("n_adverts") > 0) | (F.col("n_free_plays") > 0))
+    return out.withColumn("adverts_per_100_plays", F.when(
+        F.col("n_free_plays") > 0, F.col("n_adverts") * 100.0 / F.col("n_free_plays")))
+
+
 # -- catalog -----------------------------------------------------------------------------------
 
 def catalog_year_stats_rows(catalog: DataFrame) -> DataFrame:
@@ -485,4 +512,6 @@ song_transitions = _over_log(song_transitions_rows)
 catalog_year_stats = _over_catalog(catalog_year_stats_rows)
 songs_per_artist = _over_catalog(songs_per_artist_rows)
 upgrade_funnel = _over_log(upgrade_funnel_rows)
+downgrade_funnel = _over_log(downgrade_funnel_rows)
+advert_load = _over_log(advert_load_rows)
 artist_coordinate_variants = _over_catalog(artist_coordinate_variant_rows)
