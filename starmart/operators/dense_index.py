@@ -32,7 +32,7 @@ def _order_exprs(order_by: Sequence[str | Column]) -> list[Column]:
 def dense_index(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
                 start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Prepend ``id_col`` numbering the rows ``start, start + 1, ...`` in ascending
-    ``order_by`` (strings columns name ascending, NULLs first, strings in binary order).
+    ``order_by`` (string entries name columns, ascending, NULLs first, strings in binary order).
 
     Rows that tie on every ordering column get consecutive numbers in an arbitrary order, so pass
     a full ordering (for example all columns of a distinct set) when the numbering must be
@@ -41,10 +41,12 @@ def dense_index(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
     """
     spark = df.sparkSession
     shared_dir(spark)  # fail early when no shared checkpoint folder is configured
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order_exprs(order_by)
-    tagged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
+    # Without an explicit count, the range partitions follow spark.sql.shuffle.partitions and
+    # adaptive execution may merge small ones (a small input is not cut into hundreds of files).
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn("__mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("__mid"), _POSITION_BITS)
