@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import events_with_copies
@@ -86,3 +87,26 @@ def test_command_line_report(spark, sf0001, scratch, capsys):
     assert cli.main(["report", "--name", "top_songs", "--source", sf0001, "--out", out]) == 0
     name, n = capsys.readouterr().out.strip().split("\t")
     assert name == "top_songs" and int(n) == spark.read.parquet(out).count() > 0
+
+
+def test_replacing_writes_keep_earlier_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.store import TableStore
+    store = TableStore(spark, scratch)
+    first = spark.range(5).select(F.col("id").cast("long").alias("x"))
+    second = spark.range(2).select(F.col("id").cast("long").alias("x"))
+    store.write("t", first, "one", mode="overwrite")
+    store.write("t", second, "two", mode="overwrite")
+    assert store.read("t", first.schema).count() == 2 and store.count("t") == 2
+    old = store.read_batch("t", "one", first.schema)
+    assert old.count() == 5  # the replaced batch is hidden, not removed
+
+
+def test_command_line_report_refuses_existing_output(spark, sf0001, scratch):
+    from starmart import cli
+    out = os.path.join(scratch, "report")
+    cli.main(["report", "--name", "page_counts", "--source", sf0001, "--out", out])
+    with pytest.raises(Exception):
+        cli.main(["report", "--name", "page_counts", "--source", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
