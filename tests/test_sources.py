@@ -90,8 +90,6 @@ def test_command_line_report(spark, sf0001, scratch, capsys):
 
 
 def test_replacing_writes_keep_earlier_files(spark, scratch):
-    from pyspark.sql import functions as F
-
     from starmart.plans.store import TableStore
     store = TableStore(spark, scratch)
     first = spark.range(5).select(F.col("id").cast("long").alias("x"))
