@@ -12,8 +12,11 @@ Subpackages:
 - ``sources``: JSON line and file loaders with quarantine of rejected input, raw-table readers.
 - ``operators``: reusable DataFrame operators (event de-duplication, dense ordered ids, top-k,
   catalog matching, graph iterations).
-- ``plans``: the star-schema builds, warehouse jobs, audits and reports.
+- ``plans``: the star-schema builds, warehouse jobs and their committed-batch table store,
+  audits, reports, graph and machine-learning jobs.
 - ``streaming``: Structured Streaming versions of the loads and of the event-time reports.
+- ``cli``: command-line jobs (reset, run, layout, report) for ``spark-submit``.
+- ``session``: recommended settings and the shared folder named by ``spark.checkpoint.dir``.
 """
 
 __all__ = ["__version__"]
