@@ -12,14 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import stored
+
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 1000) -> DataFrame:
     """PageRank of ``nodes`` (column ``node``) over weighted ``edges`` (``src, dst, w``).
 
     ``r(v) = (1 - d)/N + d * (sum over u->v of r(u) w(u,v) / W(u) + D/N)`` where ``W(u)`` is
     the out-weight of ``u`` and ``D`` the rank held by nodes without out-edges. Iterates from
-    the uniform vector until the L1 change is at most ``tol``. Returns ``node, rank``, ranks
+    the uniform vector until the L1 change is at most ``tol``, and raises an error if that takes
+    more than ``max_iter`` rounds. Returns ``node, rank``, ranks
     summing to 1.
     """
     spark = edges.sparkSession
@@ -48,30 +51,56 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.sum(F.abs(F.col("next") - F.col("rank")))).first()[0]
         ranks = new.select("node", "has_out", F.col("next").alias("rank"))
         if delta <= tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still moved by {delta} after {max_iter} rounds")
 
 
-def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components of a bipartite graph of left nodes ``u`` (comparable ids) and right
-    nodes ``v``: every left node gets the smallest left id reachable from it.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: ``edges`` (``src, dst``, both long) become
+    one row ``node, component`` per node, where ``component`` is the smallest node reachable.
 
-    Labels flow left -> right -> left by minimum each round until no left label changes; the
-    number of rounds follows the graph's diameter. Returns ``u, label``.
+    Alternates two steps until nothing changes: link every larger neighbour of a node to the
+    smallest node around it, then link a node's smaller neighbours to the smallest of them.
+    The number of rounds grows with the logarithm of the graph, not with its diameter. Minima
+    are combined map-side and no step gathers a node's neighbours, so a hub is never one
+    task's work. Self-loops keep their node; edges with a NULL end are left out.
     """
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = edges.select("u", "v").distinct().repartition(parts, "u").checkpoint()
-    labels = links.select("u").distinct().withColumn("label", F.col("u")).checkpoint()
-    for _ in range(max_iter):
-        right = (links.join(labels, "u").groupBy("v").agg(F.min("label").alias("label")))
-        left = (links.join(right, "v").groupBy("u").agg(F.min("label").alias("cand")))
-        new = (labels.join(left, "u", "left")
-               .select("u", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                       (F.col("cand") < F.col("label")).alias("moved"))
-               .checkpoint())
-        moved = new.where(F.col("moved")).limit(1).count()
-        labels = new.select("u", "label")
-        if moved == 0:
-            break
-    return labels
+    whole = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    oriented = whole.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = stored(oriented.distinct(), "components")
+    nodes = links.select(F.col("u").alias("node")).union(links.select("v")).distinct()
+    links = links.where(F.col("u") != F.col("v"))
+    before = None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select(
+            "u", F.least("u", "m").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(nearest, "u").where(F.col("v") != F.col("m")).select(
+            F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(small.union(nearest).distinct(), "components")
+    return nodes.join(links.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links: their number and a sum of their hashes."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def shared_neighbor_components(edges: DataFrame) -> DataFrame:
+    """Components of the left nodes ``u`` (long) of a bipartite graph ``u, v``: each left node
+    gets the smallest left node reachable from it. Returns ``u, label``.
+
+    Every left node is linked to the smallest one that shares a right node with it, which keeps
+    one link per edge instead of one per pair of left nodes.
+    """
+    links = edges.select("u", "v").distinct()
+    hubs = links.groupBy("v").agg(F.min("u").alias("hub"))
+    pairs = links.join(hubs, "v").select(F.col("u").alias("src"), F.col("hub").alias("dst"))
+    return connected_components(pairs).select(
+        F.col("node").alias("u"), F.col("component").alias("label"))

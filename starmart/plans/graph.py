@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_play, user_id_int
 from starmart.operators.dedupe import distinct_events
-from starmart.operators.graph import min_label_components, pagerank
+from starmart.operators.graph import pagerank, shared_neighbor_components
 from starmart.plans.reports import play_transitions
 from starmart.sources import tables
 
@@ -34,11 +34,11 @@ def listener_component_rows(log: DataFrame) -> DataFrame:
     """Users linked through artists they both played: each user's component (named by its
     smallest user id) and the component's number of users."""
     plays = log.where(is_play() & F.col("artist").isNotNull() & (F.col("user_id") != ""))
-    edges = plays.select(user_id_int("user_id").alias("u"), F.col("artist").alias("v"))
-    labels = min_label_components(edges)
+    edges = plays.select(user_id_int("user_id").cast("long").alias("u"), F.col("artist").alias("v"))
+    labels = shared_neighbor_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
-        F.col("u").alias("user_id"), F.col("label").alias("component_id"), "component_size")
+        F.col("u").cast("int").alias("user_id"), F.col("label").cast("int").alias("component_id"), "component_size")
 
 
 def artist_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and partition counts at run
 # time from measured sizes, splits skewed join partitions (one hit song can carry a large share
@@ -63,3 +63,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below :func:`shared_dir` for one run's tables."""
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below :func:`shared_dir` and read back.
+
+    Cuts lineage like ``DataFrame.checkpoint`` but computes ``df`` a single time, stores only
+    compressed columns, and lets later steps read just the columns they use. The folder stays
+    until the shared scratch space is expired.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
