@@ -27,7 +27,7 @@ ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
 # Candidates for decoding. Keys in text files are wrapped to lines of up to 76 characters.
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64_KEY = re.compile(r"(?:MI|MC|MF|AAAA|b3Blbn)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_KEY = re.compile(r"(?:M[A-I]|AAAA|b3Blbn)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 HEX_KEY = re.compile("30[0-9A-Fa-f]{60,}")
 # Kinds in the order in which spans of the same start are listed; the first three are patterns.
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "ssh_key")

@@ -49,7 +49,7 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Every row of ``docs`` as the struct ``doc`` with its ``fingerprint``, stored."""
+    """Every row of ``docs`` as the struct ``doc`` with its ``fingerprint`` and a number, stored."""
 
     def add(batch: pa.RecordBatch) -> Iterator[dict]:
         doc = batch.column("doc")
@@ -59,7 +59,8 @@ def fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     schema = T.StructType([T.StructField("fingerprint", T.LongType()),
                            T.StructField("doc", docs.schema)])
     rows = docs.select(docs["text"], F.struct(*docs.columns).alias("doc"))
-    return map_rows(rows, add, schema)
+    return stored(map_rows(rows, add, schema).withColumn(
+        "row", F.monotonically_increasing_id()), "simhash")
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -92,13 +93,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     smallest ``doc_id`` of its group. Null and empty texts share the fingerprint 0 and are linked
     like any other; repeated rows stay, all in one group.
     """
-    rows = stored(fingerprinted(docs, shingle_words), "simhash")
+    rows = fingerprinted(docs, shingle_words)
+    return rows.join(group_names(rows, max_distance), "fingerprint").select(
+        "doc", "fingerprint", "component_id")
+
+
+def group_names(rows: DataFrame, max_distance: int) -> DataFrame:
+    """``component`` and ``component_id`` for each distinct fingerprint of :func:`fingerprinted` rows."""
     components = fingerprint_components(rows, max_distance)
     smallest = rows.groupBy("fingerprint").agg(F.min("doc.doc_id").alias("doc_id"))
     named = smallest.join(components, smallest["fingerprint"] == components["node"])
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(names, "component").select("fingerprint", "component_id")
-    return rows.join(found, "fingerprint").select("doc", "fingerprint", "component_id")
+    return named.join(names, "component").select("fingerprint", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
@@ -106,9 +112,12 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     """``docs`` with one row of each group of near duplicates, the one of the smallest id, all
     columns as they were. Of rows that repeat that id one stays; a row without an id stays only
     if its group has none with an id."""
-    grouped = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = grouped.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
-    return first.select("component_id", "doc").dropDuplicates(["component_id"]).select("doc.*")
+    rows = fingerprinted(docs, shingle_words)
+    ranked = rows.select("fingerprint", F.struct(
+        F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("rank"))
+    first = ranked.join(group_names(rows, max_distance), "fingerprint").groupBy(
+        "component").agg(F.min("rank")["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
