@@ -46,11 +46,18 @@ def event_date(ts: str | Column = "ts") -> Column:
     return F.to_date(start_time(ts))
 
 
+def wall_seconds(t: str | Column) -> Column:
+    """Whole seconds from 1970 to a zone-free timestamp by its own calendar, whatever the
+    session's time zone and its clock changes."""
+    c = _col(t)
+    return (F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600
+            + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c).cast("long"))
+
+
 def hour_bucket(t: str | Column) -> Column:
     """Whole hours since 1970 of a zone-free timestamp: a non-decreasing bucket of time used to
     split one user's long history over many tasks."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.floor(F.timestamp_diff("SECOND", epoch, _col(t)) / 3600).cast("long")
+    return F.floor(wall_seconds(t) / 3600).cast("long")
 
 
 def weekday_from_sunday(t: str | Column) -> Column:

@@ -49,13 +49,14 @@ def split_hot_keys_match(plays: DataFrame, catalog: DataFrame, artist: str = "ar
     ``1/partitions`` of all plays is hot; there are at most ``partitions`` of them, so the hot-key
     table has a proven size bound and is broadcast. A hot key with ``c`` plays is split into
     ``ceil(c * partitions / total)`` salt values, each about one partition's worth of plays:
-    its plays take a salt from a hash of the whole row, and its catalog rows (few per key) are
+    its plays take a salt from their row number, so copies of one play spread too, and its catalog rows (few per key) are
     repeated once per salt. Other keys keep salt 0. The join on (artist, title, salt) then gives
     exactly the rows of the plain join.
     """
     spark = plays.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = plays.where(F.col(artist).isNotNull() & F.col(song).isNotNull())
+    keyed = plays.where(F.col(artist).isNotNull() & F.col(song).isNotNull()).withColumn(
+        "__row", F.monotonically_increasing_id())
     # One row per distinct key: written once to the checkpoint folder, so the total and the
     # hot-key table below read it instead of scanning the plays again.
     counts = keyed.groupBy(F.col(artist).alias("__a"), F.col(song).alias("__s")).agg(
@@ -67,10 +68,10 @@ def split_hot_keys_match(plays: DataFrame, catalog: DataFrame, artist: str = "ar
         "__a", "__s", F.ceil(F.col("__c") / threshold).cast("int").alias("__splits")))
     play_side = keyed.join(hot, (keyed[artist] == hot["__a"]) & (keyed[song] == hot["__s"]),
                            "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in plays.columns])
     play_side = play_side.withColumn(
         "__salt", F.when(F.col("__splits").isNull(), F.lit(0))
-        .otherwise(F.pmod(row_hash, F.col("__splits")))).drop("__a", "__s", "__splits")
+        .otherwise(F.pmod(F.xxhash64("__row"), F.col("__splits")))).drop(
+            "__a", "__s", "__splits", "__row")
     cat_side = catalog.join(hot, (catalog["artist_name"] == hot["__a"])
                             & (catalog["title"] == hot["__s"]), "left")
     salts = F.when(F.col("__splits").isNull(), F.array(F.lit(0))).otherwise(

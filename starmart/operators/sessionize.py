@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import hour_bucket
+from starmart.functions.columns import hour_bucket, wall_seconds
 from starmart.operators.sequence import fill_forward, with_neighbor
 
 # Pause after which a user's next event opens a new window.
@@ -31,7 +31,7 @@ def gap_sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
         F.count(F.when(F.col(play_flag), 1)).alias("__n_plays"))
     prev = with_neighbor(per_second, [user], [time], [time], bucket=hour,
                          direction="previous", prefix="prev_")
-    pause = F.timestamp_diff("SECOND", F.col(f"prev_{time}"), F.col(time))
+    pause = wall_seconds(time) - wall_seconds(f"prev_{time}")
     opens = ~F.col("prev_exists") | (pause > gap_seconds)
     marked = prev.withColumn("__open", F.when(opens, F.col(time)))
     filled = fill_forward(marked, [user], [time], "__open", bucket=hour, out="window_start")

@@ -19,8 +19,6 @@ from starmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 
 def key_text(c: Column, data_type: str) -> Column:
     """A key value as text: integers in decimal, times as ``yyyy-MM-dd HH:mm:ss``."""
-    if data_type.startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")
 
 

@@ -40,17 +40,17 @@ def _feature_name(page: str) -> str:
 
 def churn_features(log: DataFrame) -> DataFrame:
     """One row per user: ``label`` (1 if the user confirmed a cancellation) and behaviour
-    features from the events ordered before the user's first cancellation page."""
+    features from the timed events before the user's first timed cancellation page."""
     e = (distinct_events(log).where(F.col("user_id") != "")
          .withColumn("uid", user_id_int("user_id"))
          .withColumn("k", F.struct("ts", "session_id", "item_in_session")))
     cancel = e.where(F.col("page").isin(CANCEL_PAGES)).groupBy("uid").agg(
-        F.min("k").alias("cut"),
+        F.min(F.when(F.col("ts").isNotNull(), F.col("k"))).alias("cut"),
         F.max((F.col("page") == CHURN_PAGE).cast("int")).alias("label"))
     users = e.select("uid").distinct().join(cancel, "uid", "left").select(
         "uid", "cut", F.coalesce("label", F.lit(0)).alias("label"))
     before = e.join(users.select("uid", "cut"), "uid").where(
-        F.col("cut").isNull() | (F.col("ts").isNotNull() & (F.col("k") < F.col("cut"))))
+        F.col("ts").isNotNull() & (F.col("cut").isNull() | (F.col("k") < F.col("cut"))))
     n = F.count(F.lit(1))
     aggs = [n.alias("n_events"),
             F.count_distinct("session_id").alias("n_sessions"),
@@ -75,8 +75,8 @@ def churn_scores(features: DataFrame, folds: int = 5, seed: int = 17) -> DataFra
     """Churn probability of every user from a logistic regression trained on the other folds.
 
     Users are split into ``folds`` groups by a hash of their id; each group is scored by a model
-    fitted without it, so no user is scored by a model that saw it. Classes are re-weighted to
-    balance the rare churners.
+    fitted without it, so no user is scored by a model that saw it. Classes are re-weighted in
+    each training part to balance the rare churners.
     """
     cols = _feature_columns(features)
     data = features.withColumn("fold", F.pmod(F.xxhash64("uid", F.lit(seed)), F.lit(folds)))
@@ -84,8 +84,7 @@ def churn_scores(features: DataFrame, folds: int = 5, seed: int = 17) -> DataFra
     if pos in (0.0, 1.0):
         return data.select(F.col("uid").alias("user_id"), "label",
                            F.lit(float(pos)).alias("churn_probability"))
-    data = data.withColumn("weight", F.when(F.col("label") == 1, 0.5 / pos)
-                           .otherwise(0.5 / (1 - pos))).checkpoint()
+    data = data.checkpoint()
     assembler = VectorAssembler(inputCols=cols, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
@@ -94,9 +93,12 @@ def churn_scores(features: DataFrame, folds: int = 5, seed: int = 17) -> DataFra
     for f in range(folds):
         train = data.where(F.col("fold") != f)
         test = data.where(F.col("fold") == f)
-        if train.where(F.col("label") == 1).limit(1).count() == 0:
-            scored.append(test.select("uid", "label", F.lit(0.0).alias("p")))
+        seen = train.agg(F.avg("label")).first()[0] or 0.0
+        if seen in (0.0, 1.0):
+            scored.append(test.select("uid", "label", F.lit(float(seen)).alias("p")))
             continue
+        train = train.withColumn("weight", F.when(F.col("label") == 1, 0.5 / seen)
+                                 .otherwise(0.5 / (1 - seen)))
         model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
         scored.append(model.transform(test).select(
             "uid", "label", vector_to_array("probability")[1].alias("p")))

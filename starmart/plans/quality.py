@@ -111,7 +111,7 @@ def _song_probes(songs: DataFrame, parts: int, max_distance: int) -> DataFrame:
     length ``len_key`` within ``max_distance`` edits: same segment size, start shifted by at
     most ``max_distance`` code points."""
     n = F.char_length("n_song")
-    lengths = F.sequence(F.greatest(n - max_distance, F.lit(1)), n + max_distance)
+    lengths = F.sequence(F.greatest(n - max_distance, F.lit(0)), n + max_distance)
     shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
     by_len = songs.withColumn("len_key", F.explode(lengths))
     def placed(i: int):
@@ -224,12 +224,16 @@ def profile_columns_rows(log: DataFrame) -> DataFrame:
     long = log.select(F.explode(entries).alias("e")).select("e.*")
     per_value = long.groupBy("column_name", "value", "is_string").agg(
         F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    counted = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
         F.coalesce(F.sum(F.when(F.col("is_string") & (F.col("value") == ""), F.col("n"))),
                    F.lit(0)).alias("n_empty"),
         F.count("value").alias("n_distinct"))
+    # An empty log still has its columns.
+    names = log.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, log.columns))).alias("column_name"))
+    return names.join(counted, "column_name", "left").na.fill(0)
 
 
 def _log_and_catalog(fn, catalog_first: bool = False):

@@ -25,6 +25,7 @@ from starmart.functions.columns import (
     start_time,
     user_id_int,
     user_id_text,
+    wall_seconds,
     weekday_from_sunday,
 )
 from starmart.operators.dedupe import distinct_events
@@ -190,19 +191,19 @@ def current_users_rows(log: DataFrame) -> DataFrame:
 
 def users_level_history_rows(log: DataFrame) -> DataFrame:
     """Each user's level as validity intervals: one row per run of consecutive events at one
-    level, ``valid_to`` the start of the next run (NULL for the current level)."""
+    level, ``valid_to`` the start of the next run (NULL for the current level). Events that tie on
+    time and position are taken in the order of their levels."""
     e = (log.where(F.col("ts").isNotNull() & (F.col("user_id") != ""))
          .select(user_id_int("user_id").alias("user_id"), "ts", "session_id",
                  "item_in_session", "level")
          .distinct())
-    order = ["ts", "session_id", "item_in_session"]
+    order = ["ts", "session_id", "item_in_session", "level"]
     hours = F.floor(F.col("ts") / 3_600_000)
     with_prev = with_neighbor(e, ["user_id"], order, ["level"], bucket=hours,
                               direction="previous", prefix="prev_")
     starts = with_prev.where(~F.col("prev_exists")
                              | ~F.col("prev_level").eqNullSafe(F.col("level")))
-    # A run can start twice at one instant only for tied orderings; keep one.
-    starts = starts.select("user_id", "level", *order).dropDuplicates(["user_id", *order])
+    starts = starts.select("user_id", *order)
     w = with_neighbor(starts, ["user_id"], order, ["ts"], bucket=hours,
                       direction="next", prefix="next_")
     return w.select("user_id", "level", start_time("ts").alias("valid_from"),
@@ -292,8 +293,7 @@ def session_summary_rows(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(is_play(), 1)).alias("n_plays"),
         F.sum(F.when(is_play(), F.col("length"))).alias("play_seconds"))
-    duration = (F.unix_seconds(F.col("end_time").cast("timestamp"))
-                - F.unix_seconds(F.col("start_time").cast("timestamp")))
+    duration = wall_seconds("end_time") - wall_seconds("start_time")
     return out.select("session_id", "user_id", "start_time", "end_time",
                       duration.alias("duration_seconds"), "n_events", "n_plays",
                       "play_seconds")

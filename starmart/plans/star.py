@@ -55,7 +55,7 @@ def songplay_tuples(staging_events: DataFrame, staging_songs: DataFrame) -> Data
     """Distinct matched plays: the fact's eight non-id columns, NULLs equal."""
     plays = staging_events.where(is_play()).select(
         start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
-        "user_agent", "artist", "song")
+        "user_agent", "artist", "song").distinct()
     matched = split_hot_keys_match(plays, catalog_pairs(staging_songs))
     return matched.select(*SONGPLAY_COLUMNS).distinct()
 

@@ -141,7 +141,8 @@ class TableStore:
             hidden = sorted({v for values in later for v in values})
             if hidden:
                 column = next(b["partition_by"] for b in batches[i + 1:] if b["mode"] == "replace")
-                df = df.where(~F.col(column).cast("string").isin(hidden))
+                df = df.where(~F.coalesce(
+                    F.col(column).cast("string").isin(hidden), F.lit(False)))
             parts.append(df)
         return reduce(DataFrame.unionByName, parts)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import file_date, is_blank
 from starmart.sources import tables
-from starmart.sources.json_records import JsonField, parse_json_records
+from starmart.sources.json_records import JsonField, is_one_object, parse_json_records
 
 # Staging columns of the event table in order, with the kind of value each holds.
 STAGING_EVENT_KINDS = [
@@ -78,8 +78,7 @@ def validate_event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def json_key_rows(lines: DataFrame, paths: DataFrame) -> DataFrame:
     """Top-level keys of the lines that are exactly one JSON object: lines holding each key
     (a key repeated in a line counts once) and whether the path list loads it."""
-    single = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
-    objects = lines.where(F.coalesce(single & F.col("line").rlike(r"^\s*\{"), F.lit(False)))
+    objects = lines.where(is_one_object(F.col("line")))
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("line")))
                           .alias("key_name"))
     counts = keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -7,9 +7,8 @@ keys outside the path list are ignored. Numbers and quoted numbers both convert;
 numeric column is NULL. Strings keep case, blanks and Unicode as decoded.
 
 Everything runs as built-in expressions: the text is parsed once into a ``VARIANT`` value and
-every column is a ``variant_get`` of it. The only structural check the variant parser lacks —
-text after the first object — is done by parsing ``[text]`` as an array and requiring exactly one
-element.
+every column is a ``variant_get`` of it. The structural check the variant parser lacks — text
+after the first object — is done by :func:`is_one_object`.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds of values a field may hold; "whole" is a decimal(18,0) truncated toward zero.
-_CASTS = {"int": "int", "bigint": "bigint", "double": "double"}
 
 
 @dataclass(frozen=True)
@@ -38,20 +36,28 @@ def _typed(raw: Column, kind: str) -> Column:
     if kind == "string":
         return raw
     value = F.nullif(raw, F.lit(""))
+    if kind in ("int", "bigint"):
+        # Whole numbers in any notation: 7, 7.0, 0.7e1.
+        exact = value.try_cast("decimal(38,10)")
+        return F.when(exact % 1 == 0, exact.try_cast(kind))
     if kind == "whole":
         wide = value.try_cast("decimal(38,18)")
         return (wide - wide % F.lit(1)).try_cast("decimal(18,0)")
-    return value.try_cast(_CASTS[kind])
+    return value.try_cast(kind)
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row parsing when the input arrives in
-    fewer partitions than that (a few large files); inputs already split wider pass as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object with nothing after it: wrapped as the only element of
+    an array, and as a value inside one, it must leave the array with a single element. Either
+    wrapping alone lets some closing brackets pass."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_array_length(F.concat(F.lit('[{"r":'), text, F.lit("}]"))) == 1
+    return F.coalesce(alone & inside & text.rlike(r"^\s*\{"), F.lit(False))
+
+
+def _repeats_key(text: Column) -> Column:
+    keys = F.json_object_keys(text)
+    return F.size(keys) > F.size(F.array_distinct(keys))
 
 
 def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField],
@@ -60,26 +66,25 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
 
     ``reason`` is NULL for an accepted record, ``blank`` for empty or white-space-only text,
     ``not_json`` when the text is not exactly one JSON object, ``repeated_key_reason`` when a
-    key occurs twice, and ``bad_value`` when a value does not convert; ``column_name`` names the
+    top-level key occurs twice (a key repeated deeper down is ``not_json``), and ``bad_value`` when a value does not convert; ``column_name`` names the
     first non-converting field in ``fields`` order.
 
     The work is staged in successive projections (parse, raw values, typed values, checks), so
     each JSON text is parsed once and each path extracted once per record.
     """
-    df = spread_for_parsing(df)
     text = F.col(text_col)
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     parsed = df.select(
         *df.columns,
         F.try_parse_json(text).alias("__v"),
         (text.isNull() | text.rlike(r"^\s*$")).alias("__blank"),
-        F.coalesce(single & text.rlike(r"^\s*\{"), F.lit(False)).alias("__object"))
+        F.coalesce(_repeats_key(text), F.lit(False)).alias("__repeats"),
+        is_one_object(text).alias("__object"))
     raw = parsed.select(
-        *df.columns, "__v", "__blank", "__object",
+        *df.columns, "__v", "__blank", "__repeats", "__object",
         *[F.variant_get(F.col("__v"), f.path, "string").alias(f"__raw{i}")
           for i, f in enumerate(fields)])
     typed = raw.select(
-        *df.columns, "__v", "__blank", "__object",
+        *df.columns, "__v", "__blank", "__repeats", "__object",
         *[F.col(f"__raw{i}") for i in range(len(fields))],
         *[_typed(F.col(f"__raw{i}"), f.kind).alias(f.name) for i, f in enumerate(fields)])
     checks = []
@@ -88,7 +93,7 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
             r = F.col(f"__raw{i}")
             checks.append((f.name, r.isNotNull() & (r != "") & F.col(f.name).isNull()))
     flagged = typed.select(
-        *df.columns, "__v", "__blank", "__object", *[f.name for f in fields],
+        *df.columns, "__v", "__blank", "__repeats", "__object", *[f.name for f in fields],
         *[flag.alias(f"__bad_{name}") for name, flag in checks])
     first_bad = F.lit(None).cast("string")
     for name, _ in reversed(checks):
@@ -98,7 +103,8 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
         any_bad = any_bad | F.col(f"__bad_{name}")
     reason = (F.when(F.col("__blank"), F.lit("blank"))
               .when(~F.col("__object"), F.lit("not_json"))
-              .when(F.col("__v").isNull(), F.lit(repeated_key_reason))
+              .when(F.col("__v").isNull() & F.col("__repeats"), F.lit(repeated_key_reason))
+              .when(F.col("__v").isNull(), F.lit("not_json"))
               .when(any_bad, F.lit("bad_value")))
     return flagged.select(
         *df.columns, *[f.name for f in fields], reason.alias("reason"),
