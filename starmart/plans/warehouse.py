@@ -29,6 +29,7 @@ from starmart.plans.store import TableStore
 from starmart.session import new_output_dir
 from starmart.sources import catalog_files as catalog_src
 from starmart.sources import event_log, tables
+from starmart.sources import files as raw_files
 
 log = logging.getLogger(__name__)
 
@@ -138,6 +139,35 @@ def populate_star_into(store: TableStore, staging_events: DataFrame, staging_son
 
 def run_etl_into(store: TableStore, spark: SparkSession, source_dir: str, run_id: str,
                  after_write: Callable[[str], None] | None = None) -> list[tuple[str, int]]:
+    """:func:`run_etl_rows` over the stored raw lines and song files of ``source_dir``."""
+    return run_etl_rows(store, tables.event_lines(spark, source_dir),
+                        tables.event_paths(spark, source_dir),
+                        tables.catalog_files(spark, source_dir), run_id, after_write)
+
+
+def run_etl_from_folders(store: TableStore, spark: SparkSession, log_prefix: str,
+                         song_prefix: str, path_list: str, run_id: str
+                         ) -> list[tuple[str, int, int | None, int | None]]:
+    """:func:`run_etl_rows` over all JSON files below ``log_prefix`` and ``song_prefix``, at any
+    depth; ``path_list`` is the file that lists the JSON path of each staging column. Returns
+    for each table its rows and, for staging tables, the files read and the lines or files that
+    this run rejected."""
+    counts = run_etl_rows(store, raw_files.read_log_lines(spark, log_prefix),
+                          raw_files.read_path_list(spark, path_list),
+                          raw_files.read_song_files(spark, song_prefix), run_id)
+    loads = {"staging_events": (log_prefix, "rejected_event_lines"),
+             "staging_songs": (song_prefix, "rejected_catalog_files")}
+    out = []
+    for table, n_rows in counts:
+        prefix, rejected = loads.get(table, (None, None))
+        out.append((table, n_rows, raw_files.count_files(spark, prefix) if prefix else None,
+                    store.committed_rows(rejected, run_id) if rejected else None))
+    return out
+
+
+def run_etl_rows(store: TableStore, lines: DataFrame, paths: DataFrame, song_files: DataFrame,
+                 run_id: str, after_write: Callable[[str], None] | None = None
+                 ) -> list[tuple[str, int]]:
     """A whole run: load both staging tables, then fill the five star tables from the staging
     rows this run loaded. Re-running with the same ``run_id`` resumes a stopped run. Returns the
     rows stored in each table after the run."""
@@ -146,11 +176,10 @@ def run_etl_into(store: TableStore, spark: SparkSession, source_dir: str, run_id
     # Each load writes its quarantine table before its staging table, so a committed staging
     # batch means the whole load is done.
     if store.committed_rows("staging_events", batch) is None:
-        load_event_lines(store, tables.event_lines(spark, source_dir),
-                         tables.event_paths(spark, source_dir), batch)
+        load_event_lines(store, lines, paths, batch)
     notify("staging_events")
     if store.committed_rows("staging_songs", batch) is None:
-        load_song_files(store, tables.catalog_files(spark, source_dir), batch)
+        load_song_files(store, song_files, batch)
     notify("staging_songs")
     events = store.read_batch("staging_events", batch, schemas.STAGING_EVENTS)
     songs = store.read_batch("staging_songs", batch, schemas.STAGING_SONGS)
@@ -292,6 +321,19 @@ def reset_star_tables(spark: SparkSession, database: str, location: str,
     return names
 
 
+def create_missing_tables(store: TableStore) -> list[tuple[str, bool, int, int]]:
+    """Create each of the seven warehouse tables that ``store`` lacks, empty; existing tables
+    are left alone. Returns for each table whether it was created, its columns and its rows."""
+    out = []
+    for name in ["staging_events", "staging_songs", *STAR_TABLES]:
+        missing = not store.commits(name)
+        if missing:
+            empty = store.spark.createDataFrame([], schemas.TABLES[name])
+            store.write(name, empty, f"create-{uuid.uuid4().hex[:12]}")
+        out.append((name, missing, len(schemas.TABLES[name]), store.count(name)))
+    return out
+
+
 def reset_store(store: TableStore) -> list[str]:
     """Empty every warehouse table of ``store`` by committing an empty replacing batch for each;
     nothing is deleted. Returns the table names."""
@@ -313,7 +355,12 @@ def append_new_songplays(store: TableStore, staging_events: DataFrame,
                          staging_songs: DataFrame, batch_id: str) -> int:
     """Append the fact tuples of ``staging_events`` not already stored (NULLs equal), numbered
     after the stored maximum in fact order. Appending the same rows again adds nothing."""
-    fresh = star.songplay_tuples(staging_events, staging_songs).checkpoint()
+    return append_new_tuples(store, star.songplay_tuples(staging_events, staging_songs), batch_id)
+
+
+def append_new_tuples(store: TableStore, tuples: DataFrame, batch_id: str) -> int:
+    """Append those of the distinct fact ``tuples`` that are not stored yet."""
+    fresh = tuples.checkpoint()
     # Only stored rows inside the new tuples' time span can equal one of them; the stored fact
     # is written in start_time order, so Parquet statistics skip the rest.
     lo, hi, has_null = fresh.agg(F.min("start_time"), F.max("start_time"),
