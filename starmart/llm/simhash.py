@@ -113,9 +113,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
     columns as they were. Of rows that repeat that id one stays; a row without an id stays only
     if its group has none with an id."""
     rows = fingerprinted(docs, shingle_words)
-    ranked = rows.select("fingerprint", F.struct(
-        F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("rank"))
-    first = ranked.join(group_names(rows, max_distance), "fingerprint").groupBy(
+    rank = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    best = rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
+    first = best.join(group_names(rows, max_distance), "fingerprint").groupBy(
         "component").agg(F.min("rank")["row"].alias("row"))
     return rows.join(first, "row", "left_semi").select("doc.*")
 
