@@ -129,9 +129,10 @@ def recommend_unplayed(counts: DataFrame, k: int = DEFAULT_RECOMMENDATIONS, rank
                        seed: int = 7) -> DataFrame:
     """Top ``k`` songs per user that the user never played, by an implicit-feedback ALS model.
 
-    ALS asks for ``k`` plus the largest number of songs any user played, so that after removing
-    each user's own songs at least ``k`` remain whenever the catalog allows; the per-user top-N
-    search runs blocked and distributed inside ALS.
+    Each user is asked ``k`` songs plus the most that any user of similar activity played, so that
+    after removing the user's own songs at least ``k`` remain whenever the catalog allows, and
+    one heavy listener does not lengthen everybody's list. The top-N search runs blocked and
+    distributed inside ALS.
     """
     # Integer item ids for ALS, numbered without a single-task sort of all song ids.
     song_ids = dense_index(counts.select("song_id").distinct(), ["song_id"], "item").withColumn(
@@ -141,8 +142,12 @@ def recommend_unplayed(counts: DataFrame, k: int = DEFAULT_RECOMMENDATIONS, rank
               rank=rank, maxIter=10, regParam=0.1, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
     model = als.fit(data)
-    most = data.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most))
+    # Groups of users within a factor of four in songs played: a handful, whatever the data.
+    users = data.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs")).withColumn(
+        "activity", F.floor(F.log(4.0, "songs")))
+    recs = reduce(DataFrame.unionByName, [
+        model.recommendForUserSubset(users.where(F.col("activity") == activity), k + most)
+        for activity, most in users.groupBy("activity").agg(F.max("songs")).collect()])
     flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double")
         .alias("score"))

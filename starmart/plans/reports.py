@@ -213,20 +213,32 @@ def users_level_history_rows(log: DataFrame) -> DataFrame:
 def free_to_paid_upgrades_rows(log: DataFrame) -> DataFrame:
     """Users whose level went from ``free`` to ``paid``: the first paid event after a free one,
     and how many plays they made before it."""
-    e = _timed(distinct_events(log)).where(F.col("uid").isNotNull())
-    e = e.withColumn("k", F.struct("ts", "session_id", "item_in_session"))
-    first_free = e.where(F.col("level") == "free").groupBy("uid").agg(
-        F.min("k").alias("free_k"))
-    paid = e.where(F.col("level") == "paid").join(first_free, "uid").where(
-        F.col("k") > F.col("free_k"))
-    upgrade = paid.groupBy("uid").agg(F.min("k").alias("up_k"))
-    before = (e.where(is_play()).select("uid", "k").join(upgrade, "uid")
-              .groupBy("uid").agg(F.count(F.when(F.col("k") < F.col("up_k"), 1))
-                                  .alias("plays_before")))
-    out = upgrade.join(before, "uid", "left")
-    return out.select(user_id_int("uid").alias("user_id"),
-                      start_time(F.col("up_k.ts")).alias("upgraded_at"),
-                      F.coalesce("plays_before", F.lit(0)).alias("plays_before"))
+    # Events meet per user and hour, so that a very active user is spread over many tasks; only
+    # one row per hour is then put in order.
+    hour = Window.partitionBy("uid", "hour")
+    paid, free = F.col("level") == "paid", F.col("level") == "free"
+    e = (_timed(distinct_events(log)).where(F.col("uid").isNotNull())
+         .select("uid", F.expr("ts div 3600000").alias("hour"), "level", is_play().alias("play"),
+                 F.struct("ts", "session_id", "item_in_session").alias("k"))
+         .withColumn("free_k", F.min(F.when(free, F.col("k"))).over(hour))
+         .withColumn("paid_k", F.min(F.when(paid, F.col("k"))).over(hour))
+         .withColumn("next_k", F.min(F.when(paid & (F.col("k") > F.col("free_k")), F.col("k")))
+                     .over(hour)))
+    plays = lambda before: F.count(F.when(F.col("play") & before, 1))
+    hours = e.groupBy("uid", "hour").agg(
+        F.max(free).alias("free"), plays(F.lit(True)).alias("plays"),
+        *[F.struct(F.first(c).alias("k"), plays(F.col("k") < F.col(c)).alias("plays")).alias(c)
+          for c in ("paid_k", "next_k")])
+    earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(
+        Window.unboundedPreceding, -1)
+    moves = hours.select(
+        "uid", F.coalesce(F.sum("plays").over(earlier), F.lit(0)).alias("played"),
+        F.when(F.max("free").over(earlier), F.col("paid_k")).otherwise(F.col("next_k"))
+        .alias("up"))
+    first = moves.where(F.col("up.k").isNotNull()).groupBy("uid").agg(F.min(F.struct(
+        "up.k", (F.col("played") + F.col("up.plays")).alias("plays_before"))).alias("up"))
+    return first.select(user_id_int("uid").alias("user_id"),
+                        start_time(F.col("up.k.ts")).alias("upgraded_at"), "up.plays_before")
 
 
 def user_play_counts_rows(log: DataFrame) -> DataFrame:

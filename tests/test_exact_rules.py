@@ -121,3 +121,20 @@ def test_a_label_does_not_change_its_own_score(spark):
         spark.createDataFrame(r, columns)).collect()}
     flipped = [(3, 1, *rows[3][2:]) if r[0] == 3 else r for r in rows]
     assert scores(rows)[3] == pytest.approx(scores(flipped)[3], abs=1e-12)
+
+
+def test_first_paid_event_after_a_free_one(spark, sf0001):
+    hour = 3_600_000
+    events = [  # user, time, level, page
+        (1, 0, "free", "NextSong"), (1, 9, "paid", "Home"), (1, hour, "paid", "NextSong"),
+        # Paid before ever free, and again in the free hour: only the later hour counts.
+        (2, 5, "paid", "NextSong"), (2, hour, "paid", "NextSong"), (2, hour + 1, "free", "NextSong"),
+        (2, 5 * hour, "free", "NextSong"), (2, 5 * hour + 2000, "paid", "NextSong"),
+        # Never paid after free.
+        (3, 0, "paid", "Home"), (3, hour, "free", "Home"), (4, 0, "paid", "Home"),
+        # Both levels at one moment: neither comes after the other.
+        (5, 7, "free", "Home"), (5, 7, "paid", "Home")]
+    log = log_of(spark, sf0001, [{"user_id": str(u), "ts": t, "level": level, "page": page}
+                                 for u, t, level, page in events])
+    rows = {tuple(r) for r in reports.free_to_paid_upgrades_rows(log).collect()}
+    assert rows == {(1, dt.datetime(1970, 1, 1), 1), (2, dt.datetime(1970, 1, 1, 5, 0, 2), 4)}
