@@ -43,6 +43,8 @@ def pack_lengths(lengths: list[int], capacity: int) -> tuple[list[tuple[int, ...
     room += [1 << b for b in reversed(range(capacity.bit_length() - 1)) if total % capacity >> b & 1]
     size = list(room)
     open_sequences = [(0.0, s) for s in range(len(room))]
+    # Too short for the piece at hand, by room: they open again for shorter pieces.
+    too_short: list[tuple[int, float, int]] = []
     cut = []
 
     def place(doc: int, start: int, length: int, s: int) -> None:
@@ -50,7 +52,12 @@ def pack_lengths(lengths: list[int], capacity: int) -> tuple[list[tuple[int, ...
         room[s] -= length
 
     for length, doc, start in sorted(rest, key=lambda r: (-r[0], r[1])):
-        if open_sequences and room[open_sequences[0][1]] >= length:
+        while too_short and -too_short[0][0] >= length:
+            heapq.heappush(open_sequences, heapq.heappop(too_short)[1:])
+        while open_sequences and room[open_sequences[0][1]] < length:
+            cost, s = heapq.heappop(open_sequences)
+            heapq.heappush(too_short, (-room[s], cost, s))
+        if open_sequences:
             cost, s = open_sequences[0]
             place(doc, start, length, s)
             heapq.heapreplace(open_sequences, (cost + length + length * length / capacity, s))
