@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"([A-Za-z0-9+/_.=-]+)", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
-# Candidates for decoding. Keys in text files are wrapped to lines of up to 76 characters.
+# Candidates for decoding.
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64_KEY = re.compile(r"(?:M[A-I]|AAAA|b3Blbn)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+BASE64_KEY = re.compile(r"(?:M[A-I]|AAAA|b3Blbn)[A-Za-z0-9+/]{30}")
+# Keys are wrapped to lines, which can be indented; in quoted strings line ends are escaped.
+BASE64_LINE = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)?([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile("30[0-9A-Fa-f]{60,}")
+SSH_FILE = b"openssh-key-v1\x00"
+SSH_NAME = re.compile(rb"(ssh|ecdsa|sk|aes|none|chacha)[\w@.-]*")
 # Kinds in the order in which spans of the same start are listed; the first three are patterns.
 KINDS = ("assign", "access", "hex", "signed_token", "der_key", "ssh_key")
 BASE_KINDS = 3
@@ -69,18 +75,36 @@ def is_der_key(data: bytes) -> bool:
     return data[body] in (0x02, 0x30)
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key file, or length-prefixed fields beginning with a key type."""
-    data = data.removeprefix(b"openssh-key-v1\x00")
-    fields, at = [], 0
-    while at + 4 <= len(data) and len(fields) < 3:
-        length = int.from_bytes(data[at:at + 4])
-        if at + 4 + length > len(data):
-            return False
-        fields.append(data[at + 4:at + 4 + length])
-        at += 4 + length
-    return len(fields) >= 2 and bool(re.fullmatch(rb"(ssh|ecdsa|sk|aes|none|chacha)[\w@.-]*",
-                                                  fields[0]))
+def der_size(data: bytes) -> int:
+    """Bytes of the ASN.1 element that ``data`` begins with, by its own length."""
+    if data[1] < 128:
+        return 2 + data[1]
+    size = data[1] & 127
+    return 2 + size + int.from_bytes(data[2:2 + size])
+
+
+def field_ends(data: bytes, at: int) -> Iterator[int]:
+    """Ends of the length-prefixed fields from ``at`` on that ``data`` holds whole."""
+    while at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at:at + 4])
+        if at > len(data):
+            return
+        yield at
+
+
+def ssh_key_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key file, or of the length-prefixed fields beginning with a
+    key type, that ``data`` begins with; 0 if there is neither."""
+    file = data.startswith(SSH_FILE)
+    first = len(SSH_FILE) if file else 0
+    ends = list(islice(field_ends(data, first), 3 if file else None))
+    name = data[first + 4:ends[0]] if ends else b""
+    if not SSH_NAME.fullmatch(name) or len(ends) < (2 if file or name.startswith(b"ssh-ed") else 3):
+        return 0
+    if file:  # the number of keys, the public key and the private one
+        ends = list(islice(field_ends(data, ends[-1] + 4), 2))
+    # Files that are cut short, and certificates, which hold other fields too, have no known end.
+    return len(data) if file and len(ends) < 2 or b"-cert-" in name else ends[-1]
 
 
 def is_signed_token(text: str) -> bool:
@@ -93,10 +117,56 @@ def is_signed_token(text: str) -> bool:
     return isinstance(fields, dict) and isinstance(fields.get("alg"), str)
 
 
+def _unwrapped(text: str, start: int, most: int) -> tuple[str, list[tuple[int, int]]]:
+    """Up to ``most`` base64 characters from ``start`` on, without line ends, and for each line
+    how many there are up to its end and where it ends."""
+    parts, lines, n = [], [], 0
+    while n < most and (line := BASE64_LINE.match(text, start)):
+        parts.append(line[1][:most - n])
+        n, start = n + len(parts[-1]), line.start(1) + len(parts[-1])
+        lines.append((n, start))
+    return "".join(parts), lines
+
+
 def _decoded(text: str) -> bytes:
-    compact = "".join(text.split()).rstrip("=")
-    compact = compact[:len(compact) - (len(compact) % 4 == 1)]
-    return base64.b64decode(compact + "=" * (-len(compact) % 4))
+    text = text[:len(text) - (len(text) % 4 == 1)]
+    return base64.b64decode(text + "=" * (-len(text) % 4))
+
+
+def encoded_key(text: str, start: int) -> tuple[int, int] | None:
+    """Place in :data:`KINDS` and end of the base64 key that begins at ``start``, if one does. The
+    key's own lengths tell its end: the next line's first word can look like more of it."""
+    head = _decoded(text[start:start + 32])
+    if der := head[0] == 0x30:
+        size = der_size(head)
+        if size * 4 > 3 * (len(text) - start):
+            return None
+        encoded, lines = _unwrapped(text, start, -(-size * 4 // 3))
+        data = _decoded(encoded)[:size]
+        if len(data) < size or not is_der_key(data):
+            return None
+    else:
+        if not head.startswith(SSH_FILE) and not SSH_NAME.match(head, 4):
+            return None
+        encoded, lines = _unwrapped(text, start, len(text))
+        size = ssh_key_size(_decoded(encoded))
+        if not size:
+            return None
+    characters = -(-size * 4 // 3)
+    n, end = next(line for line in lines if line[0] >= characters)
+    return 4 if der else 5, PADDING.match(text, end - (n - characters)).end()
+
+
+def encoded_keys(text: str) -> Iterator[Span]:
+    """Spans of the base64 keys in ``text``. Each line is tried at the first place that looks like
+    a key's beginning."""
+    at = 0
+    while m := BASE64_KEY.search(text, at):
+        if key := encoded_key(text, m.start()):
+            yield m.start(), *key
+            at = key[1]
+        else:
+            at = BASE64_LINE.match(text, m.start()).end()
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -111,10 +181,7 @@ def find_secrets(text: str) -> list[Span]:
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in SIGNED_TOKEN.finditer(text)
                   if is_signed_token(m[0])]
-    for m in BASE64_KEY.finditer(text):
-        data = _decoded(m[0])
-        if is_der_key(data) or is_ssh_key(data):
-            found.append((m.start(), 4 if data[0] == 0x30 else 5, m.end()))
+    found += encoded_keys(text)
     found += [(m.start(), 4, m.end()) for m in HEX_KEY.finditer(text)
               if is_der_key(bytes.fromhex(m[0][:len(m[0]) & -2]))]
     return sorted(found)
