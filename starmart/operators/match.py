@@ -42,21 +42,28 @@ def match_catalog(plays: DataFrame, catalog: DataFrame, how: str = "inner",
 
 
 def split_hot_keys_match(plays: DataFrame, catalog: DataFrame, artist: str = "artist",
-                         song: str = "song", partitions: int | None = None) -> DataFrame:
+                         song: str = "song", partitions: int | None = None,
+                         told_apart_by: Sequence[str] | None = None) -> DataFrame:
     """:func:`match_catalog` (inner) with hot (artist, title) keys split over several tasks.
 
     Plays are counted per key (combined map-side, two columns read). A key holding at least
     ``1/partitions`` of all plays is hot; there are at most ``partitions`` of them, so the hot-key
     table has a proven size bound and is broadcast. A hot key with ``c`` plays is split into
     ``ceil(c * partitions / total)`` salt values, each about one partition's worth of plays:
-    its plays take a salt from their row number, so copies of one play spread too, and its catalog rows (few per key) are
-    repeated once per salt. Other keys keep salt 0. The join on (artist, title, salt) then gives
-    exactly the rows of the plain join.
+    its plays take one each, and its catalog rows (few per key) are repeated once per salt. Other
+    keys keep salt 0. The join on (artist, title, salt) then gives exactly the rows of the plain
+    join.
+
+    A play must get the same salt when a lost task runs again. ``told_apart_by`` names the columns
+    that differ between any two plays; the salt is a hash of them. Without it the salt comes from
+    the row number, which spreads copies of one play too, but is stable only for plays read
+    straight from files or a stored table: never leave it out after a shuffle.
     """
     spark = plays.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    row = F.xxhash64(*told_apart_by) if told_apart_by else F.monotonically_increasing_id()
     keyed = plays.where(F.col(artist).isNotNull() & F.col(song).isNotNull()).withColumn(
-        "__row", F.monotonically_increasing_id())
+        "__row", row)
     # One row per distinct key: written once to the checkpoint folder, so the total and the
     # hot-key table below read it instead of scanning the plays again.
     counts = keyed.groupBy(F.col(artist).alias("__a"), F.col(song).alias("__s")).agg(

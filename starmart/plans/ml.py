@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import is_play, user_id_int
+from starmart.functions.columns import EVENT_COLUMNS, is_play, user_id_int
 from starmart.operators.dedupe import distinct_events
 from starmart.operators.dense_index import dense_index
 from starmart.operators.match import catalog_pairs, split_hot_keys_match
@@ -119,8 +119,10 @@ DEFAULT_RECOMMENDATIONS = 10
 def play_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Implicit feedback: distinct plays per (user, catalog song id) of exactly matched plays."""
     plays = (distinct_events(log).where(is_play() & (F.col("user_id") != ""))
-             .select(user_id_int("user_id").alias("user_id"), "artist", "song"))
-    matched = split_hot_keys_match(plays, catalog_pairs(catalog, columns=("song_id",)))
+             .select(user_id_int("user_id").alias("user_id"), "artist", "song",
+                     F.xxhash64(*EVENT_COLUMNS).alias("event")))
+    matched = split_hot_keys_match(plays, catalog_pairs(catalog, columns=("song_id",)),
+                                   told_apart_by=["event"])
     return (matched.where(F.col("song_id").isNotNull())
             .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
 

@@ -56,7 +56,8 @@ def songplay_tuples(staging_events: DataFrame, staging_songs: DataFrame) -> Data
     plays = staging_events.where(is_play()).select(
         start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
         "user_agent", "artist", "song").distinct()
-    matched = split_hot_keys_match(plays, catalog_pairs(staging_songs))
+    matched = split_hot_keys_match(plays, catalog_pairs(staging_songs),
+                                   told_apart_by=plays.columns)
     return matched.select(*SONGPLAY_COLUMNS).distinct()
 
 

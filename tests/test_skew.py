@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from starmart import schemas
-from starmart.plans import star
+from starmart.plans import ml, star
 from tests.conftest import norm_rows
 
 SETTINGS = {
@@ -74,3 +74,13 @@ def test_hot_song_is_split_and_result_exact(spark):
                           r["level"], sid, "ARHIT" if sid.startswith("SOHIT") else f"AR{sid[2:]}",
                           r["session_id"], r["location"], r["user_agent"]))
     assert norm_rows(got) == norm_rows(expected)
+
+
+def test_salts_do_not_depend_on_row_order(spark):
+    # Both jobs match plays that come out of a shuffle, where a task that runs again can see its
+    # rows in another order: a row number would then send a play to another task.
+    log, catalog = _skewed_log(spark, 600), _catalog(spark)
+    for matched in (star.songplay_tuples(star.staging_events_from_log(log), catalog),
+                    ml.play_counts(log, catalog)):
+        plan = matched._jdf.queryExecution().analyzed().toString()
+        assert "__salt" in plan and "monotonically_increasing_id" not in plan
