@@ -15,10 +15,10 @@ from starmart.session import stored
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents in no language (no letters, or no text at all) and fills in missing
-    language labels."""
+    language labels. Without any label to learn from, they stay missing."""
     found = language.with_language(docs, language.train(docs))
-    lang = F.coalesce("doc.lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(
+    lang = F.coalesce("doc.lang", F.when(F.col("score") > 0, F.col("lang_pred"))).alias("lang")
+    return found.where("has_letters").select(
         *[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 

@@ -46,14 +46,19 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
                 yield mixed >> np.uint32(32 - HASH_BITS)
 
 
+def has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray  # one row per bucket, one column per language
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` for a text without letters."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        """The likeliest language and its probability; ``und`` with 0 for a text without letters,
+        and for every text if no language was learned."""
+        if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(self.languages)), 0
         for buckets in ngram_buckets(text):
@@ -98,18 +103,20 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row of ``docs`` as the struct ``doc`` with ``lang_pred`` and its ``score`` from 0 to
-    1. Only ``text`` is looked at: a null, empty or letterless one is ``und`` with score 0."""
+    """Every row of ``docs`` as the struct ``doc`` with ``lang_pred``, its ``score`` from 0 to 1
+    and ``has_letters``. Only ``text`` is looked at: a null, empty or letterless one is ``und`` with
+    score 0, and so is every text if ``model`` knows no language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batch: pa.RecordBatch) -> Iterator[dict]:
-        found = [shared.value.predict(t) for t in batch.column("text").to_pylist()]
+        texts = batch.column("text").to_pylist()
+        found = [shared.value.predict(t) for t in texts]
         yield {"lang_pred": [f[0] for f in found], "score": [f[1] for f in found],
-               "doc": batch.column("doc")}
+               "has_letters": [has_letters(t) for t in texts], "doc": batch.column("doc")}
 
     schema = T.StructType([
         T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-        T.StructField("doc", docs.schema)])
+        T.StructField("has_letters", T.BooleanType()), T.StructField("doc", docs.schema)])
     return map_rows(docs.select(docs["text"], F.struct(*docs.columns).alias("doc")), predict,
                     schema)
 
