@@ -152,5 +152,5 @@ def top_collocations(spark: SparkSession, source_dir: str, k: int = 2000) -> Dat
     """The ``k`` strongest phrases of each language of ``documents``."""
     found = collocations(spark.read.parquet(f"{source_dir}/documents.parquet"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return found.withColumn("rank", F.row_number().over(order).cast("long")).where(
-        F.col("rank") <= k).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
