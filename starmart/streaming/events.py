@@ -54,13 +54,15 @@ def read_landing(spark: SparkSession, landing: str, schema: StructType,
     return reader.parquet(landing)
 
 
-def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-           name: str) -> StreamingQuery:
-    return (stream.writeStream.queryName(name).foreachBatch(on_batch)
+def start_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                 name: str, mode: str = "append") -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``on_batch`` and stops after all present files."""
+    return (stream.writeStream.queryName(name).outputMode(mode).foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def _batch_id(epoch: int) -> str:
+def batch_id(epoch: int) -> str:
+    """The name under which the store keeps what a micro-batch wrote."""
     return f"epoch-{epoch:012d}"
 
 
@@ -75,13 +77,13 @@ def load_event_lines_stream(spark: SparkSession, landing: str, paths: DataFrame,
         parsed = parse_json_records(batch, "line", fields).persist()
         try:
             store.write("rejected_event_lines", rejected_lines_from_parsed(parsed),
-                        _batch_id(epoch))
-            store.write("staging_events", staging_events_from_parsed(parsed), _batch_id(epoch))
+                        batch_id(epoch))
+            store.write("staging_events", staging_events_from_parsed(parsed), batch_id(epoch))
         finally:
             parsed.unpersist()
 
     lines = read_landing(spark, landing, schemas.EVENT_LINES, max_files_per_trigger)
-    return _start(lines, on_batch, checkpoint, "load_event_lines")
+    return start_stream(lines, on_batch, checkpoint, "load_event_lines")
 
 
 def dedupe_events_stream(spark: SparkSession, landing: str, store: TableStore,
@@ -90,11 +92,11 @@ def dedupe_events_stream(spark: SparkSession, landing: str, store: TableStore,
     """Pass each event of the arriving log on once into ``events_unique``, however far apart
     its copies arrive (the first copy to arrive is kept, with its file)."""
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        store.write("events_unique", batch, _batch_id(epoch))
+        store.write("events_unique", batch, batch_id(epoch))
 
     rows = read_landing(spark, landing, schemas.LISTEN_EVENTS, max_files_per_trigger)
     unique = rows.dropDuplicates(EVENT_COLUMNS)
-    return _start(unique, on_batch, checkpoint, "dedupe_events")
+    return start_stream(unique, on_batch, checkpoint, "dedupe_events")
 
 
 def songplays_stream(spark: SparkSession, landing: str, catalog: DataFrame,
@@ -103,7 +105,7 @@ def songplays_stream(spark: SparkSession, landing: str, catalog: DataFrame,
     """Maintain ``songplays`` from the arriving log against a static catalog: each fact tuple is
     stored once, with an id assigned when it first arrives and never changed."""
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        bid = _batch_id(epoch)
+        bid = batch_id(epoch)
         if store.committed_rows("songplays", bid) is not None:
             return
         numbered = dense_index(batch, star.SONGPLAY_COLUMNS, "songplay_id",
@@ -115,8 +117,8 @@ def songplays_stream(spark: SparkSession, landing: str, catalog: DataFrame,
         start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
         "user_agent", "artist", "song")
     tuples = match_catalog(plays, catalog_pairs(catalog)).select(*star.SONGPLAY_COLUMNS)
-    return _start(tuples.dropDuplicates(star.SONGPLAY_COLUMNS), on_batch, checkpoint,
-                  "songplays")
+    return start_stream(tuples.dropDuplicates(star.SONGPLAY_COLUMNS), on_batch, checkpoint,
+                        "songplays")
 
 
 _MINUTE_USERS = schemas.struct([("window_start", "timestamp_ntz"), ("uid", "string"),
@@ -135,7 +137,7 @@ def plays_per_minute_stream(spark: SparkSession, landing: str, store: TableStore
     :func:`plays_per_minute` sums the increments.
     """
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        bid = _batch_id(epoch)
+        bid = batch_id(epoch)
         if store.committed_rows("minute_deltas", bid) is not None:
             return
         pairs = (batch.where(F.col("uid").isNotNull())
@@ -160,7 +162,7 @@ def plays_per_minute_stream(spark: SparkSession, landing: str, store: TableStore
     minute = F.timestamp_add("SECOND", seconds - seconds % 60,
                              F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     per_play = plays.select(minute.alias("window_start"), user_id_text("user_id").alias("uid"))
-    return _start(per_play, on_batch, checkpoint, "plays_per_minute")
+    return start_stream(per_play, on_batch, checkpoint, "plays_per_minute")
 
 
 def plays_per_minute(store: TableStore) -> DataFrame:
@@ -185,7 +187,7 @@ def session_events_stream(spark: SparkSession, landing: str, store: TableStore,
     stored events into inactivity-gap windows when read.
     """
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        store.write("session_events", batch, _batch_id(epoch), cluster_by=("user_id",))
+        store.write("session_events", batch, batch_id(epoch), cluster_by=("user_id",))
 
     rows = read_landing(spark, landing, schemas.LISTEN_EVENTS, max_files_per_trigger)
     unique = rows.dropDuplicates(EVENT_COLUMNS).where(
@@ -193,7 +195,7 @@ def session_events_stream(spark: SparkSession, landing: str, store: TableStore,
     events = unique.select(user_id_int("user_id").alias("user_id"),
                            start_time("ts").alias("start_time"),
                            is_play().alias("is_play"))
-    return _start(events, on_batch, checkpoint, "session_events")
+    return start_stream(events, on_batch, checkpoint, "session_events")
 
 
 def session_windows(store: TableStore, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
