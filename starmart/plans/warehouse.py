@@ -26,7 +26,7 @@ from starmart.operators.dedupe import events_with_copies, redelivered
 from starmart.operators.dense_index import dense_index
 from starmart.plans import star
 from starmart.plans.store import TableStore
-from starmart.session import new_output_dir
+from starmart.session import new_output_dir, stored
 from starmart.sources import catalog_files as catalog_src
 from starmart.sources import event_log, tables
 from starmart.sources import files as raw_files
@@ -462,7 +462,7 @@ def upsert_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     base = star.songs_rows(tables.song_catalog(spark, source_dir)).withColumn(
         "delivered_at", F.lit(None).cast("timestamp_ntz"))
     store.write("songs", base, "initial", mode="overwrite")
-    updates = song_updates(tables.catalog_files(spark, source_dir))
+    updates = stored(song_updates(tables.catalog_files(spark, source_dir)), "song-updates")
     for attempt in ("merge-1", "merge-2"):
         merged = merge_song_updates(store.read("songs", schema), updates)
         store.write("songs", merged, attempt, mode="overwrite")

@@ -1,7 +1,7 @@
 """Song catalog deliveries: one JSON song file per row, loaded by key name.
 
 Each body's keys fill the staging columns of the same name. Coordinates are declared as text, so
-a JSON number there becomes its text (Spark renders it canonically: ``-90.50`` gives ``-90.5``).
+a JSON number there becomes its text exactly as written (``-90.50`` stays ``-90.50``).
 ``duration`` is truncated to whole seconds and ``num_songs``/``year`` must be integers.
 """
 

@@ -7,8 +7,10 @@ keys outside the path list are ignored. Numbers and quoted numbers both convert;
 numeric column is NULL. Strings keep case, blanks and Unicode as decoded.
 
 Everything runs as built-in expressions: the text is parsed once into a ``VARIANT`` value and
-every column is a ``variant_get`` of it. The structural check the variant parser lacks — text
-after the first object — is done by :func:`is_one_object`.
+every column is a ``variant_get`` of it. Numbers are put in quotes first, because a variant keeps
+their value but not their digits: ``-90.50`` must fill a string column as it is written. The
+structural check the variant parser lacks — text after the first object — is done by
+:func:`is_one_object` on the text as it came.
 """
 
 from __future__ import annotations
@@ -32,20 +34,40 @@ class JsonField:
     kind: str
 
 
+# A number outside of strings: from the end of the last match on, whole strings and all that is
+# neither a string nor a number are passed over without going back.
+NUMBER = (r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+          r'(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)')
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with every number turned into a string of the same characters."""
+    return F.regexp_replace(text, NUMBER, '$1"$2"')
+
+
 def _typed(raw: Column, kind: str) -> Column:
-    if kind == "string":
-        return raw
     value = F.nullif(raw, F.lit(""))
     if kind in ("int", "bigint"):
-        # Whole numbers in any notation: 7, 7.0, 0.7e1.
+        # Whole numbers in any notation: 7, 7.0, 0.7e1. The cast rounds, so digits after the point
+        # are looked for in the text.
         exact = value.try_cast("decimal(38,10)")
-        return F.when(exact % 1 == 0, exact.try_cast(kind))
+        broken = value.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*\s*$")
+        return F.coalesce(value.try_cast(kind),
+                          F.when((exact % 1 == 0) & ~broken, exact.try_cast(kind)))
     if kind == "whole":
         wide = value.try_cast("decimal(38,18)")
         return (wide - wide % F.lit(1)).try_cast("decimal(18,0)")
     return value.try_cast(kind)
 
 
+def _as_written(value: Column, text: Column, field: JsonField) -> Column:
+    """Lists and objects in a string column, taken from the text as it came, without quotes around
+    their numbers."""
+    nested = value.startswith("[") | value.startswith("{")
+    return F.when(nested, F.variant_get(F.try_parse_json(text), field.path, "string")).otherwise(
+        value)
+
+
 def is_one_object(text: Column) -> Column:
     """Whether ``text`` is one JSON object with nothing after it: wrapped as the only element of
     an array, and as a value inside one, it must leave the array with a single element. Either
@@ -66,8 +88,8 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
 
     ``reason`` is NULL for an accepted record, ``blank`` for empty or white-space-only text,
     ``not_json`` when the text is not exactly one JSON object, ``repeated_key_reason`` when a
-    top-level key occurs twice (a key repeated deeper down is ``not_json``), and ``bad_value`` when a value does not convert; ``column_name`` names the
-    first non-converting field in ``fields`` order.
+    top-level key occurs twice (a key repeated deeper down is ``not_json``), and ``bad_value`` when a
+    value does not convert; ``column_name`` names the first non-converting field in ``fields`` order.
 
     The work is staged in successive projections (parse, raw values, typed values, checks), so
     each JSON text is parsed once and each path extracted once per record.
@@ -75,25 +97,25 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
     text = F.col(text_col)
     parsed = df.select(
         *df.columns,
-        F.try_parse_json(text).alias("__v"),
+        F.try_parse_json(quoted_numbers(text)).alias("__v"),
         (text.isNull() | text.rlike(r"^\s*$")).alias("__blank"),
-        F.coalesce(_repeats_key(text), F.lit(False)).alias("__repeats"),
         is_one_object(text).alias("__object"))
     raw = parsed.select(
-        *df.columns, "__v", "__blank", "__repeats", "__object",
+        *df.columns, "__v", "__blank", "__object",
         *[F.variant_get(F.col("__v"), f.path, "string").alias(f"__raw{i}")
           for i, f in enumerate(fields)])
     typed = raw.select(
-        *df.columns, "__v", "__blank", "__repeats", "__object",
+        *df.columns, "__v", "__blank", "__object",
         *[F.col(f"__raw{i}") for i in range(len(fields))],
-        *[_typed(F.col(f"__raw{i}"), f.kind).alias(f.name) for i, f in enumerate(fields)])
+        *[(_as_written(F.col(f"__raw{i}"), text, f) if f.kind == "string"
+           else _typed(F.col(f"__raw{i}"), f.kind)).alias(f.name) for i, f in enumerate(fields)])
     checks = []
     for i, f in enumerate(fields):
         if f.kind != "string":
             r = F.col(f"__raw{i}")
             checks.append((f.name, r.isNotNull() & (r != "") & F.col(f.name).isNull()))
     flagged = typed.select(
-        *df.columns, "__v", "__blank", "__repeats", "__object", *[f.name for f in fields],
+        *df.columns, "__v", "__blank", "__object", *[f.name for f in fields],
         *[flag.alias(f"__bad_{name}") for name, flag in checks])
     first_bad = F.lit(None).cast("string")
     for name, _ in reversed(checks):
@@ -103,9 +125,12 @@ def parse_json_records(df: DataFrame, text_col: str, fields: Sequence[JsonField]
         any_bad = any_bad | F.col(f"__bad_{name}")
     reason = (F.when(F.col("__blank"), F.lit("blank"))
               .when(~F.col("__object"), F.lit("not_json"))
-              .when(F.col("__v").isNull() & F.col("__repeats"), F.lit(repeated_key_reason))
+              .when(F.col("__v").isNull() & F.coalesce(_repeats_key(text), F.lit(False)),
+                    F.lit(repeated_key_reason))
               .when(F.col("__v").isNull(), F.lit("not_json"))
               .when(any_bad, F.lit("bad_value")))
-    return flagged.select(
+    # Handing the finished row through a generator keeps a later filter on ``reason`` from being
+    # moved into the steps above, where it would parse every text once more.
+    return flagged.select(F.inline(F.array(F.struct(
         *df.columns, *[f.name for f in fields], reason.alias("reason"),
-        F.when(reason == "bad_value", first_bad).alias("column_name"))
+        F.when(reason == "bad_value", first_bad).alias("column_name")))))

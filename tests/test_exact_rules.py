@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,35 @@ def test_whole_numbers_load_in_any_notation(spark, number):
     assert parse_json_records(text, "t", FIELDS).first()["n"] == 7
 
 
+@pytest.mark.parametrize("number", ["1.00000000001", '"1.00000000000000000001"', "-0.5", "1.5e0"])
+def test_fractions_are_no_whole_numbers(spark, number):
+    text = spark.createDataFrame([('{"n": %s}' % number,)], "t string")
+    row = parse_json_records(text, "t", FIELDS).first()
+    assert (row["n"], row["reason"], row["column_name"]) == (None, "bad_value", "n")
+
+
+LONG_TEXT = 'no. 1.50, "2.50" \\ ' * 20_000
+
+
+@pytest.mark.parametrize("written, read", [
+    ("-90.50", "-90.50"), ("11.3", "11.3"), ("11.30", "11.30"), ("1.5E3", "1.5E3"),
+    ("12345678901234567890.1234567890", "12345678901234567890.1234567890"), ("null", None),
+    ("true", "true"), ("[1.5, {\"a\": 2}]", '[1.5,{"a":2}]'), (json.dumps("[1.50]"), "[1.50]"),
+    (json.dumps(LONG_TEXT), LONG_TEXT), (json.dumps('"s": 1.50, -2'), '"s": 1.50, -2')])
+def test_text_columns_keep_numbers_as_written(spark, written, read):
+    text = spark.createDataFrame([('{"x": {"s": 3.10}, "s" : %s, "n":-7}' % written,)], "t string")
+    row = parse_json_records(text, "t", FIELDS).first()
+    assert (row["s"], row["n"], row["reason"]) == (read, -7, None)
+
+
+def test_a_filter_does_not_parse_again(spark):
+    text = spark.createDataFrame([('{"n": 1}',)], "t string")
+    parsed = parse_json_records(text, "t", FIELDS)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString()
+             for df in (parsed, parsed.where(F.col("reason").isNull()))]
+    assert plans[0].count("regexp_replace") == plans[1].count("regexp_replace") == 1
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     apart = spark.createDataFrame([(500, 501), (900, 900), (None, 3)], "src long, dst long")
