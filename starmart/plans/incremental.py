@@ -44,6 +44,10 @@ def update_warehouse(store: TableStore, lines: DataFrame, paths: DataFrame, file
     old_songs = store.read("staging_songs", schemas.STAGING_SONGS, exclude=(run_id,))
 
     if store.committed_rows("songplays", run_id) is None:
+        # Of the plays loaded earlier only those that name a new song can add to the fact.
+        titles = new_songs.select(F.col("artist_name").alias("artist"),
+                                  F.col("title").alias("song")).distinct()
+        old_events = old_events.join(titles, ["artist", "song"], "left_semi")
         tuples = star.songplay_tuples(new_events, old_songs.unionByName(new_songs)).unionByName(
             star.songplay_tuples(old_events, new_songs)).distinct()
         warehouse.append_new_tuples(store, tuples, run_id)

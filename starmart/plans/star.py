@@ -29,6 +29,7 @@ from starmart.functions.columns import (
 )
 from starmart.operators.dense_index import dense_index
 from starmart.operators.match import catalog_pairs, split_hot_keys_match
+from starmart.session import stored
 from starmart.sources import tables
 
 # Column order of the fact; the id numbers rows in ascending order of the other eight.
@@ -52,10 +53,15 @@ def staging_events_from_log(log: DataFrame) -> DataFrame:
 
 
 def songplay_tuples(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
-    """Distinct matched plays: the fact's eight non-id columns, NULLs equal."""
-    plays = staging_events.where(is_play()).select(
-        start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
-        "user_agent", "artist", "song").distinct()
+    """Distinct matched plays: the fact's eight non-id columns, NULLs equal.
+
+    The distinct plays are stored, because the match reads them twice: to find hot songs and to
+    join. So the log is scanned and shuffled once.
+    """
+    plays = stored(staging_events.where(
+        is_play() & F.col("artist").isNotNull() & F.col("song").isNotNull()).select(
+            start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
+            "user_agent", "artist", "song").distinct(), "plays")
     matched = split_hot_keys_match(plays, catalog_pairs(staging_songs),
                                    told_apart_by=plays.columns)
     return matched.select(*SONGPLAY_COLUMNS).distinct()
