@@ -143,7 +143,7 @@ class TableStore:
                 column = next(b["partition_by"] for b in batches[i + 1:] if b["mode"] == "replace")
                 df = df.where(~F.coalesce(
                     F.col(column).cast("string").isin(hidden), F.lit(False)))
-            parts.append(df)
+            parts.append(df.select(*schema.names))
         return reduce(DataFrame.unionByName, parts)
 
     def read_batch(self, table: str, batch_id: str, schema: StructType) -> DataFrame:

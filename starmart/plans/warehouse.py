@@ -24,6 +24,7 @@ from starmart import schemas
 from starmart.functions.columns import EVENT_COLUMNS, event_date, file_date
 from starmart.operators.dedupe import events_with_copies, redelivered
 from starmart.operators.dense_index import dense_index
+from starmart.operators.layout import spread_over_buckets
 from starmart.plans import star
 from starmart.plans.store import TableStore
 from starmart.session import new_output_dir, stored
@@ -265,7 +266,7 @@ def store_star_layout_into(spark: SparkSession, database: str, location: str,
         "time": star.time_rows(staging_events),
     }
     for table in ("songplays", "users"):
-        insert_rows(spark, database, table, built[table].repartition(n, "user_id"))
+        insert_rows(spark, database, table, spread_over_buckets(built[table], "user_id", n))
     for table in ("songs", "artists", "time"):
         key = schemas.PRIMARY_KEYS[table]
         ordered = (built[table].repartitionByRange(n, F.col(key).asc_nulls_first())
