@@ -23,15 +23,23 @@ HASH_BITS = 16
 # Training reads about this many labelled documents of each language at most, chosen by a hash
 # of the id; smaller languages are read whole.
 TRAINING_DOCUMENTS = 4000
-# The broadcast table takes 256 KB per language, so this bounds it at 64 MB.
-MOST_LANGUAGES = 256
+# The broadcast table has at most 2 ** 24 numbers (64 MB): up to 256 languages have 2 ** 16 buckets
+# each, more have fewer.
+TABLE_BITS = 24
+# More labels than there are languages in the world, by far, are a mistake.
+MOST_LABELS = 1 << 16
 # N-grams that count as independent evidence: the score of longer texts is tempered to this.
 EVIDENCE = 40
 UNKNOWN = "und"
 BLOCK = 1 << 18
 
 
-def ngram_buckets(text: str) -> Iterator[np.ndarray]:
+def bucket_bits(languages: int) -> int:
+    """Bits of a bucket's number when the table holds so many languages."""
+    return min(HASH_BITS, TABLE_BITS - max(languages - 1, 0).bit_length())
+
+
+def ngram_buckets(text: str, bits: int = HASH_BITS) -> Iterator[np.ndarray]:
     """Hash buckets of all character n-grams of ``text``, in blocks."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
     for start in range(0, len(points), BLOCK):
@@ -43,7 +51,7 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
             rolling = (rolling[:len(block)] * np.uint32(0x01000193) if order > 1 else 0) ^ block
             if order in ORDERS:
                 mixed = (rolling + np.uint32(order)) * np.uint32(0x9E3779B1)
-                yield mixed >> np.uint32(32 - HASH_BITS)
+                yield mixed >> np.uint32(32 - bits)
 
 
 def has_letters(text: str | None) -> bool:
@@ -61,7 +69,7 @@ class LanguageModel:
         if not self.languages or not has_letters(text):
             return UNKNOWN, 0.0
         total, n = np.zeros(len(self.languages)), 0
-        for buckets in ngram_buckets(text):
+        for buckets in ngram_buckets(text, bucket_bits(len(self.languages))):
             total += self.log_probabilities.take(buckets, axis=0).sum(axis=0, dtype="f8")
             n += len(buckets)
         total *= min(1.0, EVIDENCE / n)
@@ -74,12 +82,12 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     """Learns from ``labelled`` (``doc_id, text, lang``); rows without text or language are left
     out. ``documents`` bounds how many are read per language, on average."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = dict(known.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages: is the label column right?")
-    languages = sorted(sizes)
+    sizes = dict(known.groupBy("lang").count().limit(MOST_LABELS + 1).collect())
+    if len(sizes) > MOST_LABELS:
+        raise ValueError(f"more than {MOST_LABELS} labels: is the label column right?")
+    languages, bits = sorted(sizes), bucket_bits(len(sizes))
     if not languages:
-        return LanguageModel([], np.zeros((1 << HASH_BITS, 0), "f4"))
+        return LanguageModel([], np.zeros((1 << bits, 0), "f4"))
     one_in = F.element_at(F.create_map(*[F.lit(x) for lang in languages for x in
                                          (lang, -(-sizes[lang] // documents))]), F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
@@ -87,16 +95,16 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         counts: dict[str, np.ndarray] = {}
         for lang, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "text"))):
-            table = counts.setdefault(lang, np.zeros(1 << HASH_BITS, "i8"))
-            for buckets in ngram_buckets(text):
-                table += np.bincount(buckets, minlength=1 << HASH_BITS)
+            table = counts.setdefault(lang, np.zeros(1 << bits, "i8"))
+            for buckets in ngram_buckets(text, bits):
+                table += np.bincount(buckets, minlength=1 << bits)
         for lang, table in counts.items():
             held = np.flatnonzero(table)
             yield {"lang": [lang] * len(held), "bucket": held, "n": table[held]}
 
     parts = map_rows(sample.select("lang", "text"), count, "lang string, bucket int, n long")
     summed = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    table = np.full((1 << HASH_BITS, len(languages)), 0.5)
+    table = np.full((1 << bits, len(languages)), 0.5)
     column = summed["lang"].map({lang: i for i, lang in enumerate(languages)})
     table[summed["bucket"].to_numpy("i8"), column.to_numpy("i8")] += summed["n"]
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype("f4"))

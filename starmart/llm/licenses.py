@@ -4,7 +4,8 @@ Every text is cut into rolling word pairs, whose hashes are joined to the positi
 the known phrases and notices. Matches of one notice lie on a diagonal: the position in the
 text minus the position in the notice is constant. Votes are summed per diagonal, diagonals
 shifted by a few inserted or missing words are merged, and a span counts if enough of the notice
-stands there. All of it is DataFrame operations.
+stands there. A place of the notice has one vote in a span, so repeating a few of its words does
+not make a notice. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -97,14 +98,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     document = ["row", "doc_id", "n_words"]
     diagonals = hits.groupBy(*document, "notice", "label", "exact", "n_pairs",
                              (F.col("start") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("start").alias("start"))
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "at")).alias("places"),
+        F.min("start").alias("start"))
     beside = Window.partitionBy("row", "notice").orderBy("diagonal")
     exact = F.col("exact")
     apart = exact | (F.col("diagonal") - F.lag("diagonal").over(beside) > SHIFT)
     numbered = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
         "span", F.sum("apart").over(beside))
     spans = numbered.groupBy(*document, "notice", "label", "exact", "n_pairs", "span").agg(
-        F.sum("votes").alias("votes"), F.min("start").alias("start"))
+        F.bit_count(F.bit_or("places")).alias("votes"), F.min("start").alias("start"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs"))
     phrase = exact & (F.col("votes") == F.col("n_pairs"))
     found = phrase | (~exact & (share >= LEAST_SHARE))

@@ -27,7 +27,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
 # Candidates for decoding.
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A signed token is looked for once in each run of its characters that has two dots after it.
+SIGNED_TOKEN = re.compile(
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.)[A-Za-z0-9_-]*?"
+    r"(eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*)")
 BASE64_KEY = re.compile(r"(?:M[A-I]|AAAA|b3Blbn)[A-Za-z0-9+/]{30}")
 # Keys are wrapped to lines, which can be indented; in quoted strings line ends are escaped.
 BASE64_LINE = re.compile(r"(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*)?([A-Za-z0-9+/]+)")
@@ -179,11 +182,14 @@ def find_secrets(text: str) -> list[Span]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "eyJ" in text:
-        found += [(m.start(), 3, m.end()) for m in SIGNED_TOKEN.finditer(text)
-                  if is_signed_token(m[0])]
+        found += [(m.start(1), 3, m.end()) for m in SIGNED_TOKEN.finditer(text)
+                  if is_signed_token(m[1])]
     found += encoded_keys(text)
-    found += [(m.start(), 4, m.end()) for m in HEX_KEY.finditer(text)
-              if is_der_key(bytes.fromhex(m[0][:len(m[0]) & -2]))]
+    for m in HEX_KEY.finditer(text):
+        # As with base64, the key's own length tells its end: more digits can follow.
+        data = bytes.fromhex(m[0][:len(m[0]) & -2])
+        if is_der_key(data := data[:der_size(data)]):
+            found.append((m.start(), 4, m.start() + 2 * len(data)))
     return sorted(found)
 
 

@@ -83,16 +83,18 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, scale: int = 1024
 
     Returns ``query_id, rank, vec_id, score``, rank from 1. A vector is not compared with itself
     (the same id) nor with vectors of another length; null vectors and those with null or
-    non-finite components take no part. Rows that repeat an id are all compared.
+    non-finite components take no part. Rows of ``vectors`` that repeat an id are all compared; an id
+    that ``queries`` repeats is one query, with the smallest of its vectors.
     """
     ready = lambda df: df.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("id"),
         quantized(F.col("embedding"), scale).alias("v")).where(F.col("id").isNotNull())
-    asked, all_vectors = ready(queries), ready(vectors)
+    asked = ready(queries).groupBy("id").agg(F.min("v").alias("v"))
+    all_vectors = ready(vectors)
     blocks = -(-queries.count() // QUERIES_PER_BLOCK) or 1
     n, tasks = vectors.count(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(1, -(-n // VECTORS_PER_SHARD), min(tasks, n // LEAST_PER_SHARD))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = asked.select(part(blocks).alias("block"), every(shards).alias("shard"), "id", "v")
     right = all_vectors.select(every(blocks).alias("block"), part(shards).alias("shard"), "id", "v")

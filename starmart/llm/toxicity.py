@@ -26,7 +26,6 @@ WORD = re.compile(r"\w+")
 TRAINING_DOCUMENTS = 20_000
 # A term occurs in this many toxic training documents, and this many times as often as elsewhere.
 LEAST_DOCUMENTS, LEAST_RATIO = 4, 8.0
-MOST_TERMS = 5000
 # Terms of this length may be misspelled by one edit; in shorter ones that makes other words.
 LEAST_MISSPELLED = 5
 MOST_STATES = 200_000
@@ -107,7 +106,7 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
 
 
 def learn_terms(labelled: DataFrame) -> list[str]:
-    """The words that mark toxic texts in ``labelled`` (``text, toxic``)."""
+    """The words that mark toxic texts in ``labelled`` (``text, toxic``), a bounded sample."""
     words = F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0))))
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
@@ -118,17 +117,16 @@ def learn_terms(labelled: DataFrame) -> list[str]:
     counted = labelled.select("toxic", words.alias("word")).groupBy("word").agg(
         toxic.alias("toxic"), clean.alias("clean"))
     chosen = counted.where((F.col("toxic") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO))
-    rows = chosen.orderBy(F.desc("toxic"), "word").select("word").limit(MOST_TERMS).collect()
-    return [r["word"] for r in rows]
+    return sorted(r["word"] for r in chosen.select("word").collect())
 
 
-def fit(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, each row counting ``times`` times."""
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (y - p) - penalty * w
-        curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
+        slope = x.T @ (times * (y - p)) - penalty * w
+        curve = (x * (times * p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w))
         w = w + np.linalg.solve(curve, slope)
     return w
 
@@ -143,9 +141,12 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     labelled = stored(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
         F.broadcast(sample), "doc_id"), "toxicity-sample")
     model = ToxicityModel(learn_terms(labelled))
-    rows = with_features(labelled, model.terms).join(F.broadcast(sample), "doc_id").toPandas()
+    # Equal rows are counted before they leave Spark: a labelled id can repeat any number of times.
+    rows = with_features(labelled, model.terms).join(F.broadcast(sample), "doc_id").groupBy(
+        "features", "toxic").count().orderBy("features", "toxic").toPandas()
     if len(rows):
-        model.weights = fit(np.array(rows["features"].tolist()), rows["toxic"].to_numpy("f8"))
+        model.weights = fit(np.array(rows["features"].tolist()), rows["toxic"].to_numpy("f8"),
+                            rows["count"].to_numpy("f8"))
     return model
 
 
