@@ -527,3 +527,46 @@ upgrade_funnel = _over_log(upgrade_funnel_rows)
 downgrade_funnel = _over_log(downgrade_funnel_rows)
 advert_load = _over_log(advert_load_rows)
 artist_coordinate_variants = _over_catalog(artist_coordinate_variant_rows)
+
+
+CUBE_DIMENSIONS = ["month", "level", "gender", "location"]
+
+
+def play_cube_rows(log: DataFrame) -> DataFrame:
+    """Plays, listeners and sessions for every combination of month, level, gender and location, with
+    all subtotals. ``grouped_by`` names the dimensions of a row; the others are NULL in it.
+
+    Plays are first counted per user and session, so the 16 groupings work on those few rows.
+    """
+    plays = distinct_events(log).where(is_play())
+    counted = plays.groupBy(
+        F.trunc(event_date("ts"), "month").alias("month"), *CUBE_DIMENSIONS[1:],
+        user_id_text("user_id").alias("uid"), "session_id").agg(F.count(F.lit(1)).alias("n"))
+    cube = counted.cube(*CUBE_DIMENSIONS).agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
+        .alias("grouped_by"), F.sum("n").alias("n_plays"), _n_users(),
+        F.count_distinct("session_id").alias("n_sessions"))
+    return cube.select("grouped_by", *CUBE_DIMENSIONS, "n_plays", "n_users", "n_sessions")
+
+
+def play_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One summary table for dashboards, from the stored log."""
+    return play_cube_rows(tables.listen_events(spark, source_dir))
+
+
+def artist_royalties_rows(log: DataFrame, fee: float = 1.0) -> DataFrame:
+    """Each paying user's monthly ``fee``, split equally over the plays of the month: per month and
+    artist the plays, the users behind them and the amount."""
+    paid = distinct_events(log).where(
+        is_play() & (F.col("level") == "paid") & (F.col("user_id") != "") & F.col("ts").isNotNull())
+    per_artist = paid.groupBy(F.trunc(event_date("ts"), "month").alias("month"), "user_id",
+                              "artist").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_artist.groupBy("month", "user_id").agg(F.sum("n").alias("n_all"))
+    return per_artist.join(per_user, ["month", "user_id"]).groupBy("month", "artist").agg(
+        F.sum("n").alias("n_plays"), F.count(F.lit(1)).alias("n_users"),
+        F.sum(F.lit(fee) * F.col("n") / F.col("n_all")).alias("amount"))
+
+
+def artist_royalties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly royalty statement over the stored log."""
+    return artist_royalties_rows(tables.listen_events(spark, source_dir))
