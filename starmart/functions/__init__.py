@@ -1,31 +1 @@
-"""Column expressions shared by the jobs."""
-
-from starmart.functions.columns import (
-    EVENT_COLUMNS,
-    PLAY_PAGE,
-    event_date,
-    file_date,
-    is_blank,
-    is_play,
-    iso_week_monday,
-    start_time,
-    truncate_to_whole,
-    user_id_int,
-    user_id_text,
-    weekday_from_sunday,
-)
-
-__all__ = [
-    "EVENT_COLUMNS",
-    "PLAY_PAGE",
-    "event_date",
-    "file_date",
-    "is_blank",
-    "is_play",
-    "iso_week_monday",
-    "start_time",
-    "truncate_to_whole",
-    "user_id_int",
-    "user_id_text",
-    "weekday_from_sunday",
-]
+"""Column expressions and text functions shared by the jobs."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # time from measured sizes, splits skewed join partitions (one hit song can carry a large share
 # of all plays), and turns a join into a broadcast only when the measured side is below the
 # broadcast threshold. ANSI mode makes bad casts fail instead of silently turning into NULL.
-# Parquet aggregate pushdown answers MAX/MIN/COUNT of stored ids from file footers. Streaming
+# Parquet aggregate pushdown can answer counts of stored rows from file footers. Streaming
 # de-duplication state lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
