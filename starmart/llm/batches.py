@@ -15,16 +15,16 @@ SLICE_BYTES = 16 << 20
 
 
 def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]],
-             schema: str | StructType) -> DataFrame:
-    """``function`` gets slices of a partition's rows and yields dicts of equally long columns,
-    named and typed as in ``schema``. It is created once per task when it is a factory, that is
-    when it has an attribute ``per_task``."""
+             schema: str | StructType, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``function`` gets slices of a partition's rows, of about ``slice_bytes`` each, and yields dicts
+    of equally long columns, named and typed as in ``schema``. It is created once per task when it
+    is a factory, that is when it has an attribute ``per_task``."""
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = function() if getattr(function, "per_task", False) else function
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 for columns in work(part):
                     yield pa.RecordBatch.from_arrays(
                         [c if isinstance(c := columns[f.name], pa.Array) and c.type == f.type
@@ -33,11 +33,11 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]]
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about :data:`SLICE_BYTES`, at least one row each."""
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``size`` bytes, at least one row each."""
     if not batch.num_rows:
         return
-    step = max(1, int(batch.num_rows * SLICE_BYTES / max(batch.nbytes, SLICE_BYTES)))
+    step = max(1, int(batch.num_rows * size / max(batch.nbytes, size)))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
 

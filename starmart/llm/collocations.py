@@ -32,6 +32,8 @@ LEAST_COUNT = 30
 # A phrase is folded into a longer one that holds this share of its occurrences, in percent.
 FOLDED_PERCENT = 80
 SCALE = 2_000_000
+# Text counted at a time. Its words take about thirty times as much memory.
+SLICE_BYTES = 6 << 20
 # No text holds this byte, so it can stand for the end of a piece.
 END = b"\xff"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -111,10 +113,11 @@ def collocations(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(docs["text"], docs["lang"])
-    pairs = map_rows(texts, pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    pairs = map_rows(texts, pair_counts, "key long, n long", SLICE_BYTES).groupBy("key").agg(
+        F.sum("n").alias("n"))
     common = marked(pairs.where(F.col("n") >= least_count))
     counted = map_rows(texts, edge_counter(common, spark),
-                       "lang string, words int, phrase string, n long")
+                       "lang string, words int, phrase string, n long", SLICE_BYTES)
     graph = stored(counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")), "phrases")
 
     flow = graph.select("lang", "n", F.explode(F.transform(
