@@ -33,7 +33,7 @@ LEAST_COUNT = 30
 FOLDED_PERCENT = 80
 SCALE = 2_000_000
 # Text counted at a time. Its words take about thirty times as much memory.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 # No text holds this byte, so it can stand for the end of a piece.
 END = b"\xff"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
