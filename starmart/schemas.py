@@ -47,6 +47,9 @@ LISTEN_EVENTS = struct([
 # Raw log lines of a delivery.
 EVENT_LINES = struct([("file", "string"), ("line_no", "int"), ("line", "string")])
 
+# Song files of a delivery.
+CATALOG_FILES = struct([("path", "string"), ("body", "string"), ("delivered_at", "timestamp_ntz")])
+
 STAGING_EVENTS = struct([
     ("artist", "string"), ("auth", "string"), ("first_name", "string"), ("gender", "string"),
     ("item_in_session", "int"), ("last_name", "string"), ("length", "whole"),
@@ -61,6 +64,9 @@ STAGING_SONGS = struct([
     ("song_id", "string"), ("title", "string"), ("duration", "whole"), ("year", "int"),
 ])
 
+# The song catalog with the delivery each row came from (NULL: the original catalog).
+CATALOG = StructType([*STAGING_SONGS.fields, *struct([("delivered_at", "timestamp_ntz")]).fields])
+
 SONGPLAYS = struct([
     ("songplay_id", "bigint"), ("start_time", "timestamp_ntz"), ("user_id", "int"),
     ("level", "string"), ("song_id", "string"), ("artist_id", "string"),
@@ -102,6 +108,13 @@ TIME = struct([
     ("month", "int"), ("year", "int"), ("weekday", "int"),
 ])
 
+# The copy of the activity log for outside analysts.
+ANONYMOUS_LOG = struct([
+    ("user_key", "string"), ("session_key", "string"), ("item_in_session", "int"),
+    ("ts", "bigint"), ("page", "string"), ("level", "string"), ("gender", "string"),
+    ("location", "string"), ("artist", "string"), ("song", "string"), ("length", "double"),
+])
+
 REJECTED_LINES = struct([
     ("file", "string"), ("line_no", "int"), ("reason", "string"), ("column_name", "string"),
 ])
