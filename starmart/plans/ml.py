@@ -33,6 +33,9 @@ FEATURE_PAGES = [
     "Submit Upgrade", "Downgrade", "Submit Downgrade", "Error", "Login",
 ]
 
+# Tasks that share the events of one user.
+USER_PARTS = 32
+
 
 def _feature_name(page: str) -> str:
     return "share_" + page.lower().replace(" ", "_")
@@ -49,7 +52,11 @@ def churn_features(log: DataFrame) -> DataFrame:
         F.max((F.col("page") == CHURN_PAGE).cast("int")).alias("label"))
     users = e.select("uid").distinct().join(cancel, "uid", "left").select(
         "uid", "cut", F.coalesce("label", F.lit(0)).alias("label"))
-    before = e.join(users.select("uid", "cut"), "uid").where(
+    # Each user's events are dealt to several tasks by their own hash, and the user's row to all.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1)))
+    part = F.pmod(F.xxhash64("ts", "session_id", "item_in_session", "page"), F.lit(USER_PARTS))
+    before = e.withColumn("part", part.cast("int")).join(
+        users.select("uid", "cut", parts.alias("part")), ["uid", "part"]).where(
         F.col("ts").isNotNull() & (F.col("cut").isNull() | (F.col("k") < F.col("cut"))))
     n = F.count(F.lit(1))
     aggs = [n.alias("n_events"),
