@@ -17,8 +17,9 @@ SLICE_BYTES = 16 << 20
 def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]],
              schema: str | StructType, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``function`` gets slices of a partition's rows, of about ``slice_bytes`` each, and yields dicts
-    of equally long columns, named and typed as in ``schema``. It is created once per task when it
-    is a factory, that is when it has an attribute ``per_task``."""
+    of equally long columns, named and typed as in ``schema``. They are passed on in slices of that
+    size too, so that Spark never holds a large result at once. The function is created once per
+    task when it is a factory, that is when it has an attribute ``per_task``."""
     arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,9 +27,9 @@ def map_rows(df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict]]
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 for columns in work(part):
-                    yield pa.RecordBatch.from_arrays(
+                    yield from slices(pa.RecordBatch.from_arrays(
                         [c if isinstance(c := columns[f.name], pa.Array) and c.type == f.type
-                         else pa.array(c, f.type) for f in arrow], schema=arrow)
+                         else pa.array(c, f.type) for f in arrow], schema=arrow), slice_bytes)
 
     return df.mapInArrow(run, schema)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.llm.batches import map_rows
+from starmart.llm.batches import map_rows, slices
 from starmart.llm.hashes import (
     as_long,
     is_marked,
@@ -35,6 +35,10 @@ from starmart.llm.hashes import (
 )
 
 WINDOW = 50
+# Text whose words are Python objects at the same time, in bytes.
+PIECE_BYTES = 2 << 20
+# Windows whose digests are Python objects at the same time.
+DIGESTS_AT_ONCE = 1 << 16
 
 
 class Texts:
@@ -83,6 +87,27 @@ def covering(starts: np.ndarray, length: int) -> np.ndarray:
     return starts[(since % length == 0) | np.append(first[1:], True)]
 
 
+def window_digests(words: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
+    """The 128-bit digest of each window as a row of two numbers."""
+    joined = b" ".join(words)
+    offsets = np.zeros(len(words) + 1, "i8")
+    np.cumsum(np.fromiter(map(len, words), "i8", len(words)) + 1, out=offsets[1:])
+    digests = np.empty((len(starts), 2), "i8")
+    for first in range(0, len(starts), DIGESTS_AT_ONCE):
+        part = starts[first:first + DIGESTS_AT_ONCE]
+        digests[first:first + len(part)] = np.frombuffer(b"".join([
+            xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(
+                offsets[part].tolist(), (offsets[part + length] - 1).tolist())]),
+            "i8").reshape(-1, 2)
+    return digests
+
+
+def lists(values: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists that begin at the places ``firsts``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(firsts, len(values)), pa.int32()),
+                                    pa.array(values, pa.int32()))
+
+
 def repeated_windows(length: int, repeated_cells: np.ndarray, spark: SparkSession):
     """A function for :func:`map_rows` giving the windows of a slice that other documents may hold.
 
@@ -95,25 +120,26 @@ def repeated_windows(length: int, repeated_cells: np.ndarray, spark: SparkSessio
     def find(batch: pa.RecordBatch) -> Iterator[dict]:
         names = [batch.column(c).to_numpy() for c in ("doc_id", "text_key")]
         batch = batch.take(pa.array(np.unique(names, axis=1, return_index=True)[1]))
-        texts = Texts(batch)
         doc_ids, keys = (batch.column(c).to_numpy() for c in ("doc_id", "text_key"))
-        starts, doc, cells = texts.windows(length)
-        maybe = is_marked(shared.value, cells)
-        starts, doc = starts[maybe], doc[maybe]
-        if not len(starts):
+        found, first = [], 0
+        for part in slices(batch, PIECE_BYTES):
+            texts = Texts(part)
+            starts, doc, cells = texts.windows(length)
+            maybe = is_marked(shared.value, cells)
+            starts, doc = starts[maybe], doc[maybe]
+            found.append((starts - texts.starts[doc], doc + first,
+                          window_digests(texts.words, starts, length)))
+            first += part.num_rows
+        place, doc, digests = map(np.concatenate, zip(*found))
+        if not len(place):
             return
-        joined = b" ".join(texts.words)
-        offsets = np.cumsum([0, *map(len, texts.words)]) + np.arange(len(texts.words) + 1)
-        digest = xxhash.xxh3_128_digest
-        digests = np.frombuffer(b"".join([digest(joined[a:b]) for a, b in zip(
-            offsets[starts].tolist(), (offsets[starts + length] - 1).tolist())]), "i8").reshape(-1, 2)
-
-        order = np.lexsort((starts, keys[doc], doc_ids[doc], digests[:, 0], digests[:, 1]))
-        starts, doc, digests = starts[order], doc[order], digests[order]
+
+        order = np.lexsort((place, keys[doc], doc_ids[doc], digests[:, 0], digests[:, 1]))
+        place, doc, digests = place[order], doc[order], digests[order]
         differs = lambda values: np.append(True, values[1:] != values[:-1])
         group = differs(digests[:, 0]) | differs(digests[:, 1])
         least = doc_ids[doc][np.maximum.accumulate(np.where(group, np.arange(len(doc)), 0))]
-        place, settled = starts - texts.starts[doc], doc_ids[doc] > least
+        settled = doc_ids[doc] > least
 
         # One row per window and document, as a text may hold a window several times.
         own = np.flatnonzero(~settled)
@@ -121,7 +147,7 @@ def repeated_windows(length: int, repeated_cells: np.ndarray, spark: SparkSessio
         rows = own[new]
         yield {"high": digests[rows, 0], "low": digests[rows, 1], "first_id": doc_ids[doc[rows]],
                "doc_id": doc_ids[doc[rows]], "text_key": keys[doc[rows]],
-               "starts": np.split(place[own], np.flatnonzero(new)[1:])}
+               "starts": lists(place[own], np.flatnonzero(new))}
 
         done = np.flatnonzero(settled)
         done = done[np.lexsort((place[done], doc[done]))]
@@ -172,8 +198,8 @@ def without_repeated_passages(docs: DataFrame, length: int = WINDOW) -> DataFram
     texts = docs.where(docs["doc_id"].isNotNull()).select(
         docs["doc_id"].cast("long").alias("doc_id"), docs["text"],
         F.xxhash64(docs["text"]).alias("text_key"))
-    cells = map_rows(texts.select("text"), sketch(length), "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n"))
+    cells = map_rows(texts.select("text"), sketch(length), "key long, n long",
+                     PIECE_BYTES).groupBy("key").agg(F.sum("n").alias("n"))
     repeated_cells = marked(cells.where(F.col("n") > 1))
     windows = map_rows(texts, repeated_windows(length, repeated_cells, spark),
                        "high long, low long, first_id long, doc_id long, text_key long, "

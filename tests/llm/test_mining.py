@@ -4,9 +4,12 @@ nulls, empty and long texts, ties, repeats and columns named like the operators'
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +159,23 @@ def test_repeated_passages_go_once(spark, length, parts):
     assert substring_dedup.without_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_finding_passages_needs_little_memory_per_word():
+    words = [str(i) for i in range(200_000)]
+    slice_of_texts = pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(range(200), pa.int64()), "text_key": pa.array(range(200), pa.int64()),
+        "text": [" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]})
+    every_cell = np.full(hashes.BITS // 8, 255, "u1")
+    session = SimpleNamespace(sparkContext=SimpleNamespace(
+        broadcast=lambda value: SimpleNamespace(value=value)))
+    find = substring_dedup.repeated_windows(50, every_cell, session)
+    tracemalloc.start()
+    found = sum(len(columns["high"]) for columns in find(slice_of_texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 200 * 951
+    assert peak < 250 * len(words)
+
+
 def test_bitmaps_lose_no_key(spark):
     keys = np.random.default_rng(7).integers(-2 ** 63, 2 ** 63 - 1, 5000)
     bitmap = hashes.marked(spark.createDataFrame([(int(k),) for k in keys[:2500]], "key long"))
