@@ -17,16 +17,24 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import EVENT_COLUMNS
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """One row per event: the log without ``source_file``, copies removed (NULLs equal).
 
+    With ``columns`` the rows hold only these. There is still one for each event: a 128-bit digest
+    of all its columns tells it from others, so the shuffle carries no more than is asked for.
+
     A table written by :func:`events_with_copies` (it carries ``n_copies``) already holds one
     row per event and is passed through without another shuffle, so reports can run over the
     de-duplicated table that a schedule materializes once.
     """
     if "n_copies" in events.columns:
-        return events.select(*EVENT_COLUMNS)
-    return events.select(*EVENT_COLUMNS).distinct()
+        return events.select(*(columns or EVENT_COLUMNS))
+    if not columns:
+        return events.select(*EVENT_COLUMNS).distinct()
+    # A hash passes over NULLs, so each column also says whether it is one.
+    values = [part for c in EVENT_COLUMNS for part in (F.col(c), F.col(c).isNull())]
+    digest = [F.xxhash64(F.lit(seed), *values).alias(f"__digest{seed}") for seed in (1, 2)]
+    return events.select(*columns, *digest).distinct().select(*columns)
 
 
 def events_with_copies(events: DataFrame) -> DataFrame:

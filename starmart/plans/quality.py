@@ -15,6 +15,7 @@ from starmart.functions.columns import is_play, user_id_text
 from starmart.functions.text import normalize_key
 from starmart.operators.dedupe import distinct_events
 from starmart.operators.match import catalog_pairs, match_catalog, split_hot_keys_match
+from starmart.session import stored
 from starmart.sources import tables
 
 
@@ -29,11 +30,15 @@ def match_plays_to_catalog_rows(log: DataFrame, catalog: DataFrame) -> DataFrame
 
 
 def _play_keys(log: DataFrame) -> DataFrame:
-    """Distinct-event plays counted per reported (artist, song), with their user count."""
-    plays = distinct_events(log).where(is_play())
-    return plays.groupBy("artist", "song").agg(
+    """Distinct-event plays counted per reported (artist, song), with their user count.
+
+    The counts are stored: a join that only filters them would otherwise be moved before the
+    counting, and shuffle the log once more.
+    """
+    plays = distinct_events(log.where(is_play()), "artist", "song", "user_id")
+    return stored(plays.groupBy("artist", "song").agg(
         F.count(F.lit(1)).alias("n_plays"),
-        F.count_distinct(user_id_text("user_id")).alias("n_users"))
+        F.count_distinct(user_id_text("user_id")).alias("n_users")), "play-keys")
 
 
 def unmatched_plays_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -191,7 +196,8 @@ def play_length_mismatch_rows(log: DataFrame, catalog: DataFrame,
 
     Plays are first counted per (artist, song, length), so each join row stands for many plays.
     """
-    plays = distinct_events(log).where(is_play() & F.col("length").isNotNull())
+    plays = distinct_events(log.where(is_play() & F.col("length").isNotNull()),
+                            "artist", "song", "length")
     per_length = plays.groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("n"))
     cat = catalog.where(F.col("song_id").isNotNull()).select("artist_name", "title", "song_id",
                                                              "duration")

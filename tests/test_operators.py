@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import EVENT_COLUMNS
+from starmart.operators.dedupe import distinct_events
 from starmart.operators.dense_index import dense_index
 from starmart.operators.sequence import fill_forward, with_neighbor
 from starmart.operators.sessionize import gap_sessions
@@ -85,3 +87,17 @@ def test_gap_sessions_split_on_long_pauses(spark):
         (2, base, base, 1, 1),
     ])
     assert got == expected
+
+
+def test_events_are_told_apart_by_columns_that_are_not_asked_for(spark):
+    event = dict.fromkeys(EVENT_COLUMNS, "x")
+    # A value moved to the next column, beside a NULL, is another event.
+    rows = [event, event, event | {"level": "y"}, event | {"auth": None, "first_name": "z"},
+            event | {"auth": "z", "first_name": None}]
+    log = spark.createDataFrame([tuple(r[c] for c in EVENT_COLUMNS) for r in rows],
+                                ", ".join(f"{c} string" for c in EVENT_COLUMNS))
+    events = distinct_events(log, "artist", "song")
+    assert [tuple(r) for r in events.collect()] == [("x", "x")] * 4
+    shuffled = next(line for line in events._jdf.queryExecution().toString().splitlines()
+                    if "Exchange hashpartitioning" in line)
+    assert "artist" in shuffled and "location" not in shuffled
