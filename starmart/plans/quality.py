@@ -112,19 +112,25 @@ def _title_segments(titles: DataFrame, parts: int) -> DataFrame:
 
 
 def _song_probes(songs: DataFrame, parts: int, max_distance: int) -> DataFrame:
-    """For each played title, every substring that could equal segment ``seg_no`` of a title of
-    length ``len_key`` within ``max_distance`` edits: same segment size, start shifted by at
-    most ``max_distance`` code points."""
+    """For each played title, the substrings of which one equals segment ``seg_no`` of any title of
+    length ``len_key`` within ``max_distance`` edits.
+
+    Take the first segment up to which there are fewer edits than segments. It is unchanged, with as
+    many edits before it as segments, and the rest of them after it. Edits before it bound how far
+    its start has shifted, edits after it how far its distance from the end has."""
     n = F.char_length("n_song")
     lengths = F.sequence(F.greatest(n - max_distance, F.lit(0)), n + max_distance)
-    shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
     by_len = songs.withColumn("len_key", F.explode(lengths))
     def placed(i: int):
         start, size = _segment_bounds(F.col("len_key"), i, parts)
         return lambda d: F.struct(F.lit(i).alias("seg_no"), (start + d).alias("pos"),
                                   size.alias("size"))
 
-    rows = [F.transform(shifts, placed(i)) for i in range(parts)]
+    def shifts(i: int):
+        longer, after = n - F.col("len_key"), max_distance - i
+        return F.sequence(F.greatest(F.lit(-i), longer - after), F.least(F.lit(i), longer + after))
+
+    rows = [F.transform(shifts(i), placed(i)) for i in range(parts)]
     probes = by_len.select("*", F.explode(F.flatten(F.array(*rows))).alias("p"))
     fits = (F.col("p.pos") >= 0) & (F.col("p.pos") + F.col("p.size") <= n)
     return probes.where(fits).select(
@@ -139,7 +145,7 @@ def fuzzy_title_matches_rows(log: DataFrame, catalog: DataFrame,
 
     Candidates come from exact segment blocking: a catalog title is cut into
     ``max_distance + 1`` segments, and any string within ``max_distance`` edits of it keeps at
-    least one segment unchanged, shifted by at most ``max_distance`` positions. Play titles and
+    least one segment unchanged, shifted by few positions. Play titles and
     catalog titles are therefore joined on (normalized artist, title length, segment number,
     segment text), never compared pairwise inside an artist, and only candidates sharing a
     segment are scored with Spark's built-in ``levenshtein`` (with an early-exit threshold).
@@ -154,7 +160,7 @@ def fuzzy_title_matches_rows(log: DataFrame, catalog: DataFrame,
     still = misses.join(
         exact_after_norm,
         (F.col("n_artist") == F.col("c_artist")) & (F.col("n_song") == F.col("c_title")),
-        "left_anti")
+        "left_anti").join(cat.select("n_artist").distinct(), "n_artist", "left_semi")
     probes = _song_probes(still, parts, max_distance)
     segments = _title_segments(cat.select("n_artist", "title", "n_title").distinct(), parts)
     pairs = probes.join(segments, ["n_artist", "len_key", "seg_no", "seg"]).select(

@@ -102,3 +102,8 @@ def test_segment_blocking_finds_every_close_title(spark):
     expected = {(s, t, d) for s in songs for t in titles
                 if 1 <= (d := _levenshtein(s, t)) <= 3}
     assert got == expected and len(expected) > 100
+
+
+def test_a_title_is_looked_up_in_few_places(spark):
+    songs = spark.createDataFrame([("abcdefghijklmnopqrst",)], "n_song string")
+    assert quality._song_probes(songs, 4, 3).count() <= 44
