@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.session import stored
 
+# Up to so many nodes, every task gets all ranks in each round (about 100 MB) and no edge moves.
+SHARED_NODES = 1_000_000
+
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 1000) -> DataFrame:
@@ -24,6 +27,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     the uniform vector until the L1 change is at most ``tol``, and raises an error if that takes
     more than ``max_iter`` rounds. Returns ``node, rank``, ranks
     summing to 1.
+
+    Up to :data:`SHARED_NODES` nodes the edges are kept by their end and the ranks are broadcast to
+    them, so a round shuffles one row per node. With more, each round shuffles what the edges carry.
     """
     spark = edges.sparkSession
     n = nodes.count()
@@ -31,9 +37,10 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(0.0).alias("rank"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    shared = n <= SHARED_NODES
     share = (F.col("w") / F.col("out_weight")).alias("p")
     links = (edges.join(out_w, "src").select("src", "dst", share)
-             .repartition(parts, "src").checkpoint())
+             .repartition(parts, "dst" if shared else "src").checkpoint())
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = (nodes.select("node").distinct().join(has_out, "node", "left")
              .select("node", F.col("has_out").isNotNull().alias("has_out"),
@@ -42,7 +49,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         base = (1 - damping) / n + damping * dangling / n
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        held = ranks.select(F.col("node").alias("src"), "rank")
+        contrib = (links.join(F.broadcast(held) if shared else held, "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                .select("node", "has_out", "rank",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import is_play, user_id_int
-from starmart.operators.dedupe import distinct_events
 from starmart.operators.graph import pagerank, shared_neighbor_components
 from starmart.plans.reports import play_transitions
+from starmart.session import stored
 from starmart.sources import tables
 
 
@@ -24,9 +24,11 @@ def artist_transition_edges(log: DataFrame) -> DataFrame:
 
 def artist_transition_rank_rows(log: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every played artist over the transition graph."""
-    nodes = (distinct_events(log).where(is_play() & F.col("artist").isNotNull())
+    nodes = (log.where(is_play() & F.col("artist").isNotNull())
              .select(F.col("artist").alias("node")).distinct())
-    ranks = pagerank(artist_transition_edges(log), nodes, damping)
+    # Both are read several times; stored, the log is scanned and shuffled once for each.
+    ranks = pagerank(stored(artist_transition_edges(log), "transitions"),
+                     stored(nodes, "artists"), damping)
     return ranks.select(F.col("node").alias("artist"), "rank")
 
 

@@ -366,13 +366,8 @@ def top_songs_per_location_rows(log: DataFrame, k: int = 3) -> DataFrame:
 def play_transitions(log: DataFrame) -> DataFrame:
     """Each play with the next play of its session (by ``item_in_session``), skipping non-play
     events; the last play of a session has no row."""
-    p = distinct_events(log).where(is_play()).select(
-        "session_id", "item_in_session", "ts", "artist", "song", "user_id", "level", "length",
-        "location", "user_agent", "registration", "auth", "first_name", "last_name", "gender",
-        "method", "status")
-    order = ["item_in_session", "ts", "artist", "song", "user_id", "level", "length",
-             "location", "user_agent", "registration", "auth", "first_name", "last_name",
-             "gender", "method", "status"]
+    order = ["item_in_session", "ts", "artist", "song"]
+    p = distinct_events(log.where(is_play()), "session_id", *order)
     nxt = with_neighbor(p, ["session_id"], order, ["artist", "song"],
                         bucket=F.floor(F.col("item_in_session") / 1000),
                         direction="next", prefix="to_")

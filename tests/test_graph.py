@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from starmart.operators import graph as operators
 from starmart.plans import graph
 
 
@@ -78,6 +79,19 @@ def _components_brute_force(source: str) -> dict[int, tuple[int, int]]:
     return {u: (min(m), len(m)) for m in members.values() for u in m}
 
 
+@pytest.mark.parametrize("most", [0, 4])
+def test_ranks_do_not_depend_on_how_they_reach_the_edges(spark, monkeypatch, most):
+    monkeypatch.setattr(operators, "SHARED_NODES", most)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 3.0), ("b", "c", 1.0)],
+                                  "src string, dst string, w double")
+    got = operators.pagerank(edges, spark.createDataFrame([(x,) for x in "abcd"], "node string"))
+    # a, b, c and d solved by hand from the definition: c and d have no out-edges.
+    links = np.array([[0, 0.75, 0.25, 0.25], [1, 0, 0.25, 0.25], [0, 0.25, 0.25, 0.25],
+                      [0, 0, 0.25, 0.25]])
+    expected = np.linalg.solve(np.eye(4) - 0.85 * links, np.full(4, 0.15 / 4))
+    assert [r["rank"] for r in got.orderBy("node").collect()] == pytest.approx(list(expected))
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_components_match_union_find(spark, folder, request):
     source = request.getfixturevalue(folder)
