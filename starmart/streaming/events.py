@@ -108,9 +108,15 @@ def songplays_stream(spark: SparkSession, landing: str, catalog: DataFrame,
         bid = batch_id(epoch)
         if store.committed_rows("songplays", bid) is not None:
             return
-        numbered = dense_index(batch, star.SONGPLAY_COLUMNS, "songplay_id",
-                               start=next_songplay_id(store))
-        store.write("songplays", numbered, bid)
+        # Numbering reads its rows twice, to find their order and to place them. Kept, they are
+        # matched and looked up among the stored tuples once.
+        batch.persist()
+        try:
+            numbered = dense_index(batch, star.SONGPLAY_COLUMNS, "songplay_id",
+                                   start=next_songplay_id(store))
+            store.write("songplays", numbered, bid)
+        finally:
+            batch.unpersist()
 
     rows = read_landing(spark, landing, schemas.LISTEN_EVENTS, max_files_per_trigger)
     plays = star.staging_events_from_log(rows).where(is_play()).select(
