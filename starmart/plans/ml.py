@@ -13,13 +13,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import EVENT_COLUMNS, is_play, user_id_int
+from starmart.functions.columns import is_play, user_id_int
+from starmart.operators.best_products import best_unseen
 from starmart.operators.dedupe import distinct_events
 from starmart.operators.dense_index import dense_index
 from starmart.operators.match import catalog_pairs, split_hot_keys_match
+from starmart.session import stored
 from starmart.sources import tables
 
 # Pages that mark a cancellation; events from the first of them on are never used as features.
@@ -125,24 +127,25 @@ DEFAULT_RECOMMENDATIONS = 10
 
 def play_counts(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Implicit feedback: distinct plays per (user, catalog song id) of exactly matched plays."""
-    plays = (distinct_events(log).where(is_play() & (F.col("user_id") != ""))
-             .select(user_id_int("user_id").alias("user_id"), "artist", "song",
-                     F.xxhash64(*EVENT_COLUMNS).alias("event")))
+    events = distinct_events(log.where(is_play() & (F.col("user_id") != "")),
+                             "user_id", "artist", "song")
+    # A user's plays of a title are counted before the match, which reads its plays twice.
+    plays = stored(events.groupBy(user_id_int("user_id").alias("user_id"), "artist", "song").agg(
+        F.count(F.lit(1)).alias("plays")), "plays")
     matched = split_hot_keys_match(plays, catalog_pairs(catalog, columns=("song_id",)),
-                                   told_apart_by=["event"])
+                                   told_apart_by=["user_id", "artist", "song"])
     return (matched.where(F.col("song_id").isNotNull())
-            .groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
+            .groupBy("user_id", "song_id").agg(F.sum("plays").cast("float").alias("plays")))
 
 
 def recommend_unplayed(counts: DataFrame, k: int = DEFAULT_RECOMMENDATIONS, rank: int = 16,
                        seed: int = 7) -> DataFrame:
     """Top ``k`` songs per user that the user never played, by an implicit-feedback ALS model.
 
-    Each user is asked ``k`` songs plus the most that any user of similar activity played, so that
-    after removing the user's own songs at least ``k`` remain whenever the catalog allows, and
-    one heavy listener does not lengthen everybody's list. The top-N search runs blocked and
-    distributed inside ALS.
+    The search leaves out songs that cannot reach a user's list, see
+    :mod:`~starmart.operators.best_products`, so it need not score every user with every song.
     """
+    counts = stored(counts, "counts")
     # Integer item ids for ALS, numbered without a single-task sort of all song ids.
     song_ids = dense_index(counts.select("song_id").distinct(), ["song_id"], "item").withColumn(
         "item", F.col("item").cast("int"))
@@ -151,19 +154,7 @@ def recommend_unplayed(counts: DataFrame, k: int = DEFAULT_RECOMMENDATIONS, rank
               rank=rank, maxIter=10, regParam=0.1, alpha=10.0, seed=seed,
               coldStartStrategy="drop", nonnegative=True)
     model = als.fit(data)
-    # Groups of users within a factor of four in songs played: a handful, whatever the data.
-    users = data.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs")).withColumn(
-        "activity", F.floor(F.log(4.0, "songs")))
-    recs = reduce(DataFrame.unionByName, [
-        model.recommendForUserSubset(users.where(F.col("activity") == activity), k + most)
-        for activity, most in users.groupBy("activity").agg(F.max("songs")).collect()])
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double")
-        .alias("score"))
-    unplayed = flat.join(data.select("user_id", "item"), ["user_id", "item"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w).cast("int")).where(
-        F.col("rank") <= k)
+    top = best_unseen(model.userFactors, model.itemFactors, data.select("user_id", "item"), k)
     return top.join(song_ids, "item").select("user_id", "rank", "song_id", "score")
 
 
