@@ -5,20 +5,17 @@ move one or cancel one. What is emitted is therefore a log of corrections: a cha
 the same change with sign -1 once it no longer holds. :func:`level_changes` adds them up; the sum
 depends only on the rows that arrived, not on their order.
 
-No task needs a whole user. The stream keeps the rows of each user and hour as state and corrects
-the changes inside that hour. Changes between hours follow from one row per user and hour, its
-first and last level, of which each micro-batch compares only those of the users it touched.
+No task needs a whole user. Distinct rows are stored in few columns, and each micro-batch reads
+those of the hours it adds to and corrects the changes inside them. Changes between hours follow from
+one row per user and hour, its first and last level, of which each micro-batch compares only those of
+the users it touched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart import schemas
 from starmart.functions.columns import hour_bucket, start_time, user_id_int
@@ -35,34 +32,37 @@ _HOURS = schemas.struct([
     ("user_id", "int"), ("hour", "bigint"), ("ts", "bigint"), ("session_id", "bigint"),
     ("item_in_session", "int"), ("first_level", "string"), ("last_level", "string"),
     ("epoch", "bigint")])
-_UPDATES = ("user_id int, hour bigint, ts bigint, session_id bigint, item_in_session int, "
-            "from_level string, to_level string, sign int")
-_STATE = "ts array<bigint>, session_id array<bigint>, item array<int>, level array<string>"
-
-
-def changes_between(rows: list[tuple]) -> set[tuple]:
-    """``(ts, session_id, item, from_level, to_level)`` wherever the level of the sorted ``rows``
-    differs from that of the row before."""
-    return {(*row[:3], before[3], row[3]) for before, row in zip(rows, rows[1:])
-            if before[3] != row[3]}
-
-
-def correct_hour(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    """Adds new rows to one user's hour; yields corrections of its inner changes, and with sign 0
-    the hour's first row with its last and first level."""
-    old = list(zip(*state.get)) if state.exists else []
-    arrived = {row for batch in batches for row in zip(*(
-        batch[c].tolist() for c in ("ts", "session_id", "item_in_session", "level")))}
-    rows = sorted(arrived | set(old))
-    if len(rows) == len(old):
-        return
-    state.update(tuple(list(column) for column in zip(*rows)))
-    before, after = changes_between(old), changes_between(rows)
-    found = [(*c, -1) for c in before - after] + [(*c, 1) for c in after - before]
-    found.append((*rows[0][:3], rows[-1][3], rows[0][3], 0))
-    yield pd.DataFrame([(*key, *f) for f in found],
-                       columns=[c.split()[0] for c in _UPDATES.split(", ")])
+_ROWS = schemas.struct([
+    ("user_id", "int"), ("day", "bigint"), ("hour", "bigint"), ("ts", "bigint"),
+    ("session_id", "bigint"), ("item_in_session", "int"), ("level", "string")])
+_ORDER = ["ts", "session_id", "item_in_session", "level"]
+
+
+def add_to_hours(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of both, marked inside their user's hour: ``fresh`` for the first copy of a row that
+    is not ``known``; ``before`` and ``known_before`` hold the level of the row just before it among
+    all rows and, for known rows, among the known ones (structs, NULL for the first row)."""
+    rows = known.withColumn("known", F.lit(True)).union(arrived.withColumn("known", F.lit(False)))
+    in_order = Window.partitionBy("user_id", "hour").orderBy(*_ORDER, F.desc("known"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    level, row = F.struct("level"), F.struct(*_ORDER)
+    return rows.select(
+        "*", F.lag(level).over(in_order).alias("before"),
+        F.when(F.col("known"), F.last(F.when(F.col("known"), level), ignorenulls=True).over(earlier))
+        .alias("known_before"),
+        (~F.col("known") & ~F.lag(row).over(in_order).eqNullSafe(row)).alias("fresh"))
+
+
+def changes_inside_hours(marked: DataFrame) -> DataFrame:
+    """Corrections of the changes inside hours, from the rows of :func:`add_to_hours`."""
+    def change(before: str, sign: int) -> Column:
+        differs = F.col(before).isNotNull() & ~F.col(before)["level"].eqNullSafe(F.col("level"))
+        return F.when(differs, F.struct(F.col(before)["level"].alias("from_level"),
+                                        F.lit(sign).alias("sign")))
+    both = F.array_compact(F.array(change("before", 1), change("known_before", -1)))
+    return marked.select(*CHANGE_COLUMNS[:4], F.col("level").alias("to_level"),
+                         F.inline(both)).groupBy(*CHANGE_COLUMNS).agg(
+        F.sum("sign").cast("int").alias("sign")).where("sign != 0")
 
 
 def changes_between_hours(hours: DataFrame) -> DataFrame:
@@ -89,11 +89,21 @@ def level_changes_stream(spark: SparkSession, landing: str, store: TableStore, c
         if store.is_committed("level_change_log", bid):
             return
         batch.persist()
+        # One number per day that the micro-batch spans. Stored rows are clustered by day, so that
+        # Parquet statistics skip the others.
+        days = [r[0] for r in batch.select("day").distinct().collect()]
+        touched = batch.select("user_id", "hour").distinct()
+        stored = store.read("level_rows", _ROWS, exclude=(bid,)).where(F.col("day").isin(days))
+        marked = add_to_hours(stored.join(touched, ["user_id", "hour"], "left_semi").select(
+            *_ROWS.names), batch).persist()
         try:
-            edges = batch.where("sign = 0").select(
-                *[c for c in _HOURS.names if c not in ("first_level", "last_level", "epoch")],
-                F.col("to_level").alias("first_level"), F.col("from_level").alias("last_level"),
-                F.lit(epoch).cast("long").alias("epoch")).select(*_HOURS.names)
+            row = F.struct(*_ORDER)
+            edges = marked.groupBy("user_id", "hour").agg(
+                F.min(row).alias("first"), F.max(row).alias("last")).select(
+                    "user_id", "hour", *[F.col("first")[c].alias(c) for c in _ORDER[:3]],
+                    F.col("first")["level"].alias("first_level"),
+                    F.col("last")["level"].alias("last_level"),
+                    F.lit(epoch).cast("long").alias("epoch"))
             users = edges.select("user_id").distinct()
             known = store.read("level_hours", _HOURS, exclude=(bid,)).join(users, "user_id").select(
                 *_HOURS.names)
@@ -101,21 +111,23 @@ def level_changes_stream(spark: SparkSession, landing: str, store: TableStore, c
             across = signed(changes_between_hours(known.union(edges)), 1).union(
                 signed(changes_between_hours(known), -1)).groupBy(*CHANGE_COLUMNS).agg(
                     F.sum("sign").cast("int").alias("sign")).where("sign != 0")
-            inside = batch.where("sign != 0").select(*_CHANGES.names)
-            # The hours are written first: without the log's commit the batch runs again, and the
-            # hours it has already stored are the same and left out of ``known``.
+            inside = changes_inside_hours(marked)
+            # Rows and hours are written first: without the log's commit the batch runs again, and
+            # those it has already stored are the same and left out when it reads the earlier ones.
+            store.write("level_rows", marked.where("fresh").select(*_ROWS.names), bid,
+                        cluster_by=("day", "user_id"))
             store.write("level_hours", edges, bid, cluster_by=("user_id",))
             store.write("level_change_log", inside.union(across), bid)
         finally:
+            marked.unpersist()
             batch.unpersist()
 
     rows = read_landing(spark, landing, schemas.LISTEN_EVENTS, max_files_per_trigger)
+    hour = hour_bucket(start_time("ts"))
     levels = rows.where(F.col("ts").isNotNull() & (F.col("user_id") != "")).select(
-        user_id_int("user_id").alias("user_id"), hour_bucket(start_time("ts")).alias("hour"), "ts",
-        "session_id", "item_in_session", "level")
-    corrections = levels.groupBy("user_id", "hour").applyInPandasWithState(
-        correct_hour, _UPDATES, _STATE, "update", GroupStateTimeout.NoTimeout)
-    return start_stream(corrections, on_batch, checkpoint, "level_changes", mode="update")
+        user_id_int("user_id").alias("user_id"), F.floor(hour / 24).alias("day"),
+        hour.alias("hour"), "ts", "session_id", "item_in_session", "level")
+    return start_stream(levels, on_batch, checkpoint, "level_changes")
 
 
 def level_changes(store: TableStore) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -28,6 +29,12 @@ def expected_changes(rows: list[tuple]) -> list[tuple]:
                   if a[0] == b[0] and a[4] != b[4])
 
 
+def land(part: DataFrame, landing: str) -> None:
+    part.select(*[F.col(f.name) if f.name in part.columns else F.lit(None).cast(f.dataType)
+                  .alias(f.name) for f in schemas.LISTEN_EVENTS]).coalesce(1).write.mode(
+                      "append").parquet(landing)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_changes_do_not_depend_on_arrival(spark, seed):
     rows = made_up_rows()
@@ -36,12 +43,22 @@ def test_changes_do_not_depend_on_arrival(spark, seed):
     given = "user_id string, ts long, session_id long, item_in_session int, level string"
     emitted = []
     for i in range(0, len(rows), 36):
-        part = spark.createDataFrame(rows[i:i + 36], given)
-        part.select(*[F.col(f.name) if f.name in part.columns else F.lit(None).cast(f.dataType)
-                      .alias(f.name) for f in schemas.LISTEN_EVENTS]).coalesce(1).write.mode(
-                          "append").parquet(f"{root}/landing")
+        land(spark.createDataFrame(rows[i:i + 36], given), f"{root}/landing")
         store = TableStore(spark, f"{root}/tables")
         level_changes_stream(spark, f"{root}/landing", store, f"{root}/checkpoint").awaitTermination()
         emitted.append(sorted(map(tuple, level_changes(store).collect())))
         assert emitted[-1] == expected_changes(rows[:i + 36])
     assert len(emitted[-1]) > 20
+
+
+def test_rows_are_stored_once_and_no_state_is_kept_per_hour(spark):
+    root = new_output_dir(spark, "levels")
+    store = TableStore(spark, f"{root}/tables")
+    for copies in (1, 3):
+        land(spark.range(40).selectExpr(
+            "cast(id % 4 as string) user_id", f"id * {HOUR} ts", "1L session_id", "1 item_in_session",
+            "'free' level", f"explode(sequence(1, {copies})) copy"), f"{root}/landing")
+        query = level_changes_stream(spark, f"{root}/landing", store, f"{root}/checkpoint")
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    assert sum(c["n_rows"] for c in store.commits("level_rows")) == 40
