@@ -55,15 +55,14 @@ def staging_events_from_log(log: DataFrame) -> DataFrame:
 def songplay_tuples(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
     """Distinct matched plays: the fact's eight non-id columns, NULLs equal.
 
-    The distinct plays are stored, because the match reads them twice: to find hot songs and to
-    join. So the log is scanned and shuffled once.
+    The plays are stored, because the match reads them twice: to find hot songs and to join. Copies
+    are dropped after the match only, so all plays are shuffled once less.
     """
     plays = stored(staging_events.where(
         is_play() & F.col("artist").isNotNull() & F.col("song").isNotNull()).select(
             start_time("ts").alias("start_time"), "user_id", "level", "session_id", "location",
-            "user_agent", "artist", "song").distinct(), "plays")
-    matched = split_hot_keys_match(plays, catalog_pairs(staging_songs),
-                                   told_apart_by=plays.columns)
+            "user_agent", "artist", "song"), "plays")
+    matched = split_hot_keys_match(plays, catalog_pairs(staging_songs))
     return matched.select(*SONGPLAY_COLUMNS).distinct()
 
 
