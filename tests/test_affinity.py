@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
+from starmart.operators import similar_sets
 from starmart.operators.similar_sets import nearest_by_sets
 from starmart.plans import affinity, reference_sql
 from tests.conftest import assert_same_rows, duck
@@ -40,3 +42,16 @@ def test_neighbours_by_sets_equal_all_pairs(spark, block):
     got = nearest_by_sets(spark.createDataFrame(rows, "item string, s int"), ["item"], "s", 4, block)
     assert sorted((r.item, r.rank, r.other.item, r.n_shared, r.similarity)
                   for r in got.collect()) == expected
+
+
+def test_pairs_are_plain_numbers_formed_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PAIRS_PER_TASK", 10)
+    held = spark.createDataFrame([(s, i, 4) for s in range(4) for i in range(8)],
+                                 "held_by int, id long, n long")
+    pairs = similar_sets.shared_sets(held)
+    assert {kind for _, kind in pairs.dtypes} == {"bigint"}
+    assert sorted(map(tuple, pairs.collect())) == [
+        (a, 4, b, 4, 4) for a, b in itertools.combinations(range(8), 2)]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    # Four sets of 28 pairs, ten to a task.
+    assert re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan) == ["12", "12"]
